@@ -12,12 +12,12 @@ from logpulse.functions import status as S
 from logpulse.functions import timecols as T
 from logpulse.operators import buckets as B
 from logpulse.operators import traffic as TR
-from logpulse.session import use_utc
+from logpulse.session import prepare_session
 from logpulse.sources.tables import load_table
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return load_table(spark, data_dir, "requests")
 
 

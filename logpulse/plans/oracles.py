@@ -1,7 +1,7 @@
 """Reference SQL of the jobs, for DuckDB over the same tables registered as views.
 
-Each ``<job>.sql`` file states in plain SQL what the job of the same name in
-:mod:`logpulse.plans` returns; the test suite runs both and compares them.
+Each ``<job>.sql`` file beside the job modules states in plain SQL what the
+job of the same name returns; the test suite runs both and compares them.
 """
 
 from __future__ import annotations

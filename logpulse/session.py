@@ -11,15 +11,28 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Make the session ready for the jobs: UTC session zone, package on the workers.
 
     Log times carry their own offsets and all instants are stored in UTC; the
     jobs format and bucket them with explicit offsets, so the session zone must
-    not shift anything.
+    not shift anything. Jobs that run pandas functions on executors need this
+    package there: on a cluster install it on the executors (or pass it with
+    ``--py-files``); in local mode the package folder is added to the Python
+    workers' path here.
     """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        import os
+
+        import logpulse
+
+        root = os.path.dirname(os.path.dirname(os.path.abspath(logpulse.__file__)))
+        current = sc.environment.get("PYTHONPATH", "")
+        if root not in current.split(os.pathsep):
+            sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in (root, current) if p)
     return spark
 
 
