@@ -67,10 +67,19 @@ def lines_from_table(access_lines: DataFrame) -> DataFrame:
 
 
 # CSV dialect of the request exports: comma separated, header row, fields with a
-# comma, quote or line break quoted, inner quotes doubled, empty strings written
-# as "" so that they read back as empty strings while nulls stay null.
-CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "emptyValue": '""', "encoding": "UTF-8"}
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+# comma, quote or line break quoted, inner quotes doubled. Empty strings are
+# written quoted ("") and nulls as an unquoted empty field; the reader maps the
+# unquoted empty field to its null marker, so both read back unchanged.
+CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "emptyValue": '""', "nullValue": "", "encoding": "UTF-8"}
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "encoding": "UTF-8",
+    "emptyValue": "",
+    "nullValue": "\u0000null\u0000",
+}
 
 
 def write_requests_csv(requests: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
