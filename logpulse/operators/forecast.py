@@ -131,6 +131,18 @@ def history_forecasts(docs: DataFrame, history: str = "history") -> DataFrame:
 # --------------------------------------------------------------------------- rolling
 
 
+def trailing_fit(y: np.ndarray, start: int = 0, length: int = C.HISTORY_LENGTH):
+    """For every index ``i >= start`` of the ordered counts ``y``, from the trailing
+    ``length`` values: window size, z-score, rounded load and instances."""
+    fc = holt.trailing_forecasts(y, length=length, start=start)
+    z = holt.trailing_zscores(y, length=length, start=start)
+    n = np.minimum(np.arange(start, y.size) + 1, length).astype("int32")
+    means = np.where(np.isnan(fc[:, 0]), np.nan, fc.mean(axis=1)) if fc.size else np.zeros(0)
+    loads = [pol.round_load(m) for m in means]
+    return n, z, loads, [pol.instances_for(v) for v in loads]
+
+
+
 def rolling_fits(
     series: DataFrame,
     keys: Sequence[str],
@@ -171,19 +183,11 @@ def rolling_fits(
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(pos_col).reset_index(drop=True)
-        y = pdf[value].to_numpy(dtype=np.float64)
         own = ~pdf["_ctx"].to_numpy()
         start = int(np.argmax(own)) if own.any() else len(pdf)
-        fc = holt.trailing_forecasts(y, length=length, start=start)
-        z = holt.trailing_zscores(y, length=length, start=start)
+        n, z, loads, inst = trailing_fit(pdf[value].to_numpy(dtype=np.float64), start, length)
         out = pdf.iloc[start:][[*keys, time_col, pos_col, value]].copy()
-        local = np.arange(start, len(pdf))
-        out["n"] = np.minimum(local + 1, length).astype("int32")
-        means = np.where(np.isnan(fc[:, 0]), np.nan, fc.mean(axis=1))
-        loads = [pol.round_load(m) for m in means]
-        out["z"] = z
-        out["load"] = loads
-        out["instances"] = [pol.instances_for(v) for v in loads]
+        out["n"], out["z"], out["load"], out["instances"] = n, z, loads, inst
         return out
 
     return rows.groupBy(*keys, "_chunk").applyInPandas(fit, schema)

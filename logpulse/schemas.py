@@ -74,3 +74,15 @@ RECOMMENDATION = StructType(
 )
 
 FORECAST = StructType([StructField("forecast", ArrayType(DoubleType()))])
+
+# Per-minute agent reports.
+METRIC_POINT_REPORT = StructType(
+    [
+        StructField("point_id", LongType()),
+        StructField("series_id", StringType()),
+        StructField("ts", TimestampType()),
+        StructField("request_count", LongType()),
+        StructField("bytes", LongType()),
+        StructField("reported_at", TimestampType()),
+    ]
+)
