@@ -13,13 +13,14 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fixed(values: pd.Series, decimals: pd.Series) -> pd.Series:
     return pd.Series(
         [None if pd.isna(v) else f"{v:.{int(d)}f}" for v, d in zip(values, decimals)], dtype=object

@@ -47,6 +47,22 @@ def log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.log_table(_requests(spark, data_dir))
 
 
+def export_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the log table as one CSV file in arrival order, named after the export time,
+    and return the exported rows read back with their positions."""
+    import datetime as dt
+
+    from logpulse.session import scratch_path
+    from logpulse.sources import log_files
+
+    table = TR.log_table(_requests(spark, data_dir))
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    numbered = log_files.number_in_order(table, "request_id", parts)
+    name = dt.datetime.now(dt.timezone.utc).strftime("logs_%Y%m%d_%H%M%S.csv")
+    path = log_files.export_single_csv(spark, numbered, log_files.LOG_TABLE_COLUMNS, scratch_path(spark, "log-export"), name)
+    return log_files.read_exported_table(spark, path)
+
+
 def log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site: rows, 2xx share and mean response size."""
     return TR.log_summary(_requests(spark, data_dir))

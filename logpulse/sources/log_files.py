@@ -122,3 +122,55 @@ def merge_into_one_file(spark: SparkSession, parts_dir: str, target: str, header
                 stream.close()
     finally:
         out.close()
+
+
+LOG_TABLE_COLUMNS = ("timestamp", "request_src", "method", "dest_path", "status", "bytes")
+LOG_TABLE_SCHEMA = "timestamp string, request_src string, method string, dest_path string, status int, bytes bigint"
+
+
+def number_in_order(df: DataFrame, order: str, partitions: int) -> DataFrame:
+    """Sort ``df`` by ``order`` across ``partitions`` range partitions and add a 1-based ``position``.
+
+    Positions come from per-partition row counts (one small row per
+    partition) plus each row's index inside its sorted partition, so no single
+    task ever sees the whole table. The sorted table is checkpointed first, so
+    both uses of it see the same partitioning.
+    """
+    sorted_df = df.repartitionByRange(partitions, order).sortWithinPartitions(order)
+    numbered = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))
+    ).checkpoint()
+    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    out = numbered.join(small_side(offsets), "_pid").withColumn("position", F.col("_before") + F.col("_idx") + 1)
+    return out.drop("_before")
+
+
+def export_single_csv(spark: SparkSession, numbered: DataFrame, columns: Sequence[str], out_dir: str, name: str) -> str:
+    """Write ``numbered`` (ordered by ``position``, one sorted range per partition) as one CSV file.
+
+    Part files are written in parallel in partition order, without headers,
+    then joined after a header line into ``<out_dir>/<name>``.
+    """
+    parts = f"{out_dir}/_parts_{name}"
+    ordered = numbered.sortWithinPartitions("position").select(*columns)
+    opts = dict(CSV_WRITE_OPTIONS, header="false")
+    ordered.write.mode("overwrite").options(**opts).csv(parts)
+    target = f"{out_dir}/{name}"
+    merge_into_one_file(spark, parts, target, header=",".join(columns))
+    return target
+
+
+def read_exported_table(spark: SparkSession, path: str, schema: str = LOG_TABLE_SCHEMA) -> DataFrame:
+    """Read an exported table back with ``position`` = its 1-based row number after the header."""
+    raw = spark.read.text(path).select(
+        F.col("value"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_rid"),
+    )
+    lines = number_lines(raw).where(F.col("line_no") > 1)
+    opts = {k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "multiLine", "encoding")}
+    rec = F.from_csv(F.col("value"), schema, opts)
+    return lines.select((F.col("line_no") - 1).alias("position"), rec.alias("r")).select("position", "r.*")
