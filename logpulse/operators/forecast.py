@@ -39,6 +39,7 @@ from pyspark.sql.types import (
 from logpulse import config as C
 from logpulse.operators import holt
 from logpulse.operators import scaling as pol
+from logpulse.session import spread_by, spread_rows
 
 CHUNK_MINUTES = 1440
 
@@ -75,7 +76,7 @@ def series_forecasts(series: DataFrame, keys: Sequence[str], order: str, value:
         row.update(_summarise(y))
         return pd.DataFrame([row])
 
-    return series.select(*keys, order, value).groupBy(*keys).applyInPandas(fit, schema)
+    return spread_by(series.select(*keys, order, value), keys).groupBy(*keys).applyInPandas(fit, schema)
 
 
 def _summarise(y: np.ndarray) -> dict:
@@ -125,7 +126,7 @@ def history_forecasts(docs: DataFrame, history: str = "history") -> DataFrame:
             extra = pd.DataFrame(rows, columns=[f.name for f in out_fields], index=pdf.index)
             yield pd.concat([pdf, extra], axis=1)
 
-    return docs.mapInPandas(run, schema)
+    return spread_rows(docs).mapInPandas(run, schema)
 
 
 # --------------------------------------------------------------------------- rolling
@@ -190,7 +191,7 @@ def rolling_fits(
         out["n"], out["z"], out["load"], out["instances"] = n, z, loads, inst
         return out
 
-    return rows.groupBy(*keys, "_chunk").applyInPandas(fit, schema)
+    return spread_by(rows, [*keys, "_chunk"]).groupBy(*keys, "_chunk").applyInPandas(fit, schema)
 
 
 def fold_recommendations(
@@ -245,7 +246,7 @@ def fold_recommendations(
         out["elapsed_min"] = el
         return out
 
-    return fits.select(*cols).groupBy(*keys).applyInPandas(fold, schema)
+    return spread_by(fits.select(*cols), keys).groupBy(*keys).applyInPandas(fold, schema)
 
 
 def _epoch_seconds(s: pd.Series) -> np.ndarray:

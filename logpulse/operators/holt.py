@@ -15,6 +15,13 @@ a fourth run from the solved start gives the exact errors and final state.
 The pair with the smallest SSE rounded to 6 decimals wins (ties: smaller
 ``a``, then ``g``).
 
+For a fixed pair and history length everything above is linear in the
+history: the errors are ``M y`` and the final state ``R y`` for matrices that
+depend only on the pair and the length. For short histories (the trailing
+windows) those matrices are built once per length and every window is fitted
+for all 66 pairs with one matrix product; long histories (whole series) run
+the recurrence instead.
+
 These are NumPy kernels vectorised over many windows and all 66 pairs at
 once; Spark calls them per partition or per key group (see
 :mod:`logpulse.operators.forecast`).
@@ -22,10 +29,15 @@ once; Spark calls them per partition or per key group (see
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 
 from logpulse import config as C
 
+# Histories up to this length are fitted with the precomputed linear operators.
+OPERATOR_MAX_LENGTH = 240
+
 
 def _grid() -> tuple[np.ndarray, np.ndarray]:
     steps = int(round(1 / C.GRID_STEP))
@@ -53,6 +65,79 @@ def fit_forecast(windows: np.ndarray, horizon: int = C.HORIZON) -> np.ndarray:
 def raw_forecast(windows: np.ndarray, horizon: int = C.HORIZON) -> tuple[np.ndarray, np.ndarray]:
     """The fitted forecasts (k, horizon), not finite where the fit failed, and the history means."""
     y = np.asarray(windows, dtype=np.float64)
+    if y.shape[1] <= OPERATOR_MAX_LENGTH and np.isfinite(y).all():
+        return _operator_forecast(y, horizon)
+    return recurrence_forecast(y, horizon)
+
+
+@functools.lru_cache(maxsize=None)
+def _operators(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """For histories of length ``n``: the error operators of all pairs stacked as
+    (n, G*n) and the final-state operators as (n, G, 2), for a centred history."""
+    G = ALPHA.size
+    a, ag = ALPHA[None, :], (ALPHA * BETA)[None, :]
+    # Unit histories (one per row) from the start (0, 0): errors K[j, t, g].
+    unit = np.eye(n)
+    lv = np.zeros((n, G)); bv = np.zeros((n, G))
+    K = np.zeros((n, n, G))
+    for t in range(n):
+        e = unit[:, t:t + 1] - (lv + bv)
+        K[:, t, :] = e
+        lv = lv + bv + a * e
+        bv = bv + ag * e
+    # Zero history from the starts (1, 0) and (0, 1).
+    P = np.zeros((2, n, G)); S = np.zeros((2, 2, G))
+    for i, (l0, b0) in enumerate(((1.0, 0.0), (0.0, 1.0))):
+        l = np.full(G, l0); b = np.full(G, b0)
+        for t in range(n):
+            e = -(l + b)
+            P[i, t] = e
+            l = l + b + ALPHA * e
+            b = b + ALPHA * BETA * e
+        S[0, i], S[1, i] = l, b
+    m_stack = np.zeros((n, G * n))
+    r_stack = np.zeros((n, G, 2))
+    # Normal matrices of the two start responses, inverted for all pairs at once.
+    p11 = (P[0] * P[0]).sum(axis=0); p12 = (P[0] * P[1]).sum(axis=0); p22 = (P[1] * P[1]).sum(axis=0)
+    det = p11 * p22 - p12 * p12
+    for g in range(G):
+        A = K[:, :, g].T                                   # e0 = A y
+        Pg = P[:, :, g].T                                   # (n, 2)
+        if abs(det[g]) > 1e-12 * max(p11[g] * p22[g], 1.0):
+            inv = np.array([[p22[g], -p12[g]], [-p12[g], p11[g]]]) / det[g]
+        else:
+            inv = np.linalg.pinv(Pg.T @ Pg)
+        Cg = -inv @ (Pg.T @ A)                              # start = C y
+        Mg = A + Pg @ Cg                                    # errors = M y
+        Rg = np.vstack([lv[:, g], bv[:, g]]) + S[:, :, g] @ Cg   # final state = R y
+        m_stack[:, g * n:(g + 1) * n] = Mg.T
+        r_stack[:, g, :] = Rg.T
+    return m_stack, r_stack
+
+
+def _operator_forecast(y: np.ndarray, horizon: int, block: int = 1024) -> tuple[np.ndarray, np.ndarray]:
+    if y.shape[0] > block:
+        parts = [_operator_forecast(y[i:i + block], horizon, block) for i in range(0, y.shape[0], block)]
+        return np.vstack([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+    k, n = y.shape
+    G = ALPHA.size
+    centre = y.mean(axis=1, keepdims=True)
+    yc = y - centre
+    m_stack, r_stack = _operators(n)
+    errors = (yc @ m_stack).reshape(k, G, n)
+    sse = np.einsum("kgn,kgn->kg", errors, errors)
+    score = np.round(sse, C.SSE_DECIMALS)
+    score = np.where(np.isfinite(score), score, np.inf)
+    best = np.argmin(score, axis=1)
+    state = np.einsum("kn,kns->ks", yc, r_stack[:, best, :].transpose(1, 0, 2))
+    steps = np.arange(1, horizon + 1, dtype=np.float64)
+    level = state[:, 0] + centre[:, 0]
+    return level[:, None] + steps[None, :] * state[:, 1][:, None], centre[:, 0]
+
+
+def recurrence_forecast(windows: np.ndarray, horizon: int = C.HORIZON) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`raw_forecast` by running the recurrence step by step (any length)."""
+    y = np.asarray(windows, dtype=np.float64)
     k, n = y.shape
     a = ALPHA[None, :]
     ag = (ALPHA * BETA)[None, :]

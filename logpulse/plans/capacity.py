@@ -28,7 +28,7 @@ from logpulse.operators import forecast as FC
 from logpulse.operators import parse as P
 from logpulse.operators import scaling as pol
 from logpulse.operators.timeseries import dense_metric_series, fill_gaps, latest_metric_points
-from logpulse.session import prepare_session
+from logpulse.session import prepare_session, spread_by
 from logpulse.sources import log_files, metric_docs
 from logpulse.sources.tables import load_table
 
@@ -297,4 +297,4 @@ def scaling_api_batch(spark: SparkSession, data_dir: str) -> DataFrame:
             }
         )
 
-    return f.groupBy("series_id").applyInPandas(fold, schema)
+    return spread_by(f, ["series_id"]).groupBy("series_id").applyInPandas(fold, schema)

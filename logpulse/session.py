@@ -65,3 +65,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one job's state."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cpu_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-bound pandas steps: twice the cluster's task slots."""
+    return max(2, 2 * spark.sparkContext.defaultParallelism)
+
+
+def spread_by(df: DataFrame, keys) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` over :func:`cpu_partitions` before a grouped pandas step.
+
+    The rows of such steps are few and small but expensive to process;
+    without an explicit count, adaptive execution would coalesce their
+    shuffle into a single task. A grouped map on the same keys reuses this
+    partitioning, so it costs no extra shuffle.
+    """
+    return df.repartition(cpu_partitions(df.sparkSession), *[F.col(k) for k in keys])
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than task slots before a per-row pandas step."""
+    n = cpu_partitions(df.sparkSession)
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df

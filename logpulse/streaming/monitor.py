@@ -40,7 +40,7 @@ from logpulse.functions import timecols as T
 from logpulse.operators import forecast as FC
 from logpulse.operators import scaling as pol
 from logpulse.operators.timeseries import dense_range
-from logpulse.session import small_side
+from logpulse.session import small_side, spread_by
 from logpulse.streaming.epochs import EpochTables
 from logpulse.streaming.watermark import batch_watermarks, flag_late
 
@@ -258,7 +258,7 @@ class RequestMonitor:
             )
             return pd.concat([recs, st], ignore_index=True)
 
-        res = rows.groupBy("site_id").applyInPandas(advance, out_schema).persist()
+        res = spread_by(rows, ["site_id"]).groupBy("site_id").applyInPandas(advance, out_schema).persist()
         try:
             self.tables.write(res.where(~F.col("is_state")).select(*RECS.fieldNames()), "recommendations", epoch)
             upd = res.where(F.col("is_state")).select("site_id", F.col("minute").alias("last_minute"), "history", "last_scale")
