@@ -211,7 +211,7 @@ def recommend_from_lines(lines: DataFrame, out_dir: str | None = None) -> DataFr
     chain.
     """
     lines = P.with_path_parts(lines)
-    parsed = P.with_event_time(P.parse_access_log(lines.drop("dataset")))
+    parsed = P.parse_access_log(lines.drop("dataset"), with_time=True)
     spark = lines.sparkSession
     rollup = _site_minutes(parsed)
     if out_dir:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from logpulse import schemas
 from logpulse.functions import parsing as P
-from logpulse.session import small_side
+from logpulse.session import small_side, spread_rows
 
 _ROW_BITS = (1 << 33) - 1   # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -60,8 +60,12 @@ def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 
 
 def lines_from_table(access_lines: DataFrame) -> DataFrame:
-    """The ``access_lines`` table as read lines: the same columns, one trailing CR removed."""
-    return access_lines.select(
+    """The ``access_lines`` table as read lines: the same columns, one trailing CR removed.
+
+    Parsing is CPU-bound, so an input stored in fewer splits than there are
+    task slots is spread over all of them first.
+    """
+    return spread_rows(access_lines).select(
         "line_id", "file_path", "line_no", P.strip_trailing_cr("value").alias("value")
     )
 

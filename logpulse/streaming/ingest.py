@@ -13,7 +13,7 @@ from logpulse.operators import parse as P
 def parsed_requests(lines: DataFrame) -> DataFrame:
     """Typed request rows of the lines that match the grammar (stream or batch)."""
     df = P.with_path_parts(lines).drop("dataset")
-    parsed = P.with_event_time(P.parse_access_log(df))
+    parsed = P.parse_access_log(df, with_time=True)
     return parsed.select(
         "line_id", "site_id", "request_src", "timestamp", "ts", "utc_offset_s",
         "method", "dest_path", "http_type", "status", "bytes",
