@@ -1,7 +1,7 @@
 """Default parameters of the monitoring and capacity jobs.
 
 Every operator takes these as keyword arguments; the values below are the
-defaults that reproduce the behaviour of the original monitoring tool.
+defaults of the monitoring dashboard and the scaling policy.
 """
 
 # Access-log line grammar: host, ident and user as "- -", bracketed time,

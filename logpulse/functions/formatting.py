@@ -1,7 +1,7 @@
 """Display labels of the dashboard tiles.
 
-Numbers are printed as the original tool printed them: fixed decimals rounded
-half-even from the exact binary value of the double. The JVM's formatter
+Numbers are printed with fixed decimals rounded half-even from the exact
+binary value of the double (Python's fixed-point formatting). The JVM's formatter
 rounds the shortest decimal representation half-up instead (0.125 -> 0.13,
 2.675 -> 2.68), so the fixed-decimal text is produced by a vectorised pandas
 UDF. Labels are built only on per-site summaries, never per request.
