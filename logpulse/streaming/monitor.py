@@ -39,8 +39,7 @@ from logpulse.functions import status as S
 from logpulse.functions import timecols as T
 from logpulse.operators import forecast as FC
 from logpulse.operators import scaling as pol
-from logpulse.operators.timeseries import dense_range
-from logpulse.session import small_side, spread_by
+from logpulse.session import BROADCAST_ROW_LIMIT, spread_by
 from logpulse.streaming.epochs import EpochTables
 from logpulse.streaming.watermark import batch_watermarks, flag_late
 
@@ -65,6 +64,13 @@ AUDIT = StructType(
     ]
 )
 STATE = StructType([StructField("max_ts", TimestampType()), StructField("closed_until", TimestampType())])
+MARKS = StructType(
+    [
+        StructField("batch_id", LongType()),
+        StructField("batch_max", TimestampType()),
+        StructField("watermark", TimestampType()),
+    ]
+)
 ALERTS = StructType(
     [
         StructField("site_id", StringType()),
@@ -121,6 +127,9 @@ class RequestMonitor:
         self.alert_pct = alert_pct
         if scaling and sites is None:
             raise ValueError("scaling needs the sites table for the last known scale-outs")
+        if scaling:
+            self._seed = sites.select("site_id", F.col("last_scale_at").alias("seed_scale"))
+            self._sites_small = self._seed.count() <= BROADCAST_ROW_LIMIT
 
     # ------------------------------------------------------------------ batch
     def process(self, batch: DataFrame, epoch: int) -> None:
@@ -129,13 +138,17 @@ class RequestMonitor:
             prev = self.tables.latest("state", STATE, before=epoch).collect()
             prior_max = prev[0]["max_ts"] if prev else None
             prev_closed = prev[0]["closed_until"] if prev else None
-            marks = batch_watermarks(df, prior_max, delay_s=self.delay_s)
-            flagged = flag_late(df, marks)
+            # One small row per upload batch in this micro-batch: collected once,
+            # then broadcast back (its size is the number of upload batches read).
+            marks = batch_watermarks(df, prior_max, delay_s=self.delay_s).collect()
+            marks_df = F.broadcast(self.spark.createDataFrame(marks, MARKS))
+            flagged = flag_late(df, marks_df, broadcast_marks=False)
             self.tables.write(self._audit(flagged), "audit", epoch)
             kept = flagged.where(~F.col("untimed") & ~F.col("late"))
             self.tables.write(self._minutes(kept), "minutes", epoch)
-            top = df.agg(F.max("ts").alias("m")).collect()[0]["m"]
-            new_max = max(x for x in (prior_max, top) if x is not None) if (prior_max or top) else None
+            tops = [m["batch_max"] for m in marks if m["batch_max"] is not None]
+            candidates = [x for x in [prior_max] + tops if x is not None]
+            new_max = max(candidates) if candidates else None
             closed = None
             if new_max is not None:
                 wm_s = int(pd.Timestamp(new_max).timestamp()) - self.delay_s
@@ -190,51 +203,54 @@ class RequestMonitor:
 
     # ------------------------------------------------------------------ scaling
     def _advance_scaling(self, counts: DataFrame, epoch: int) -> None:
+        """Recommend every newly closed minute per site and carry the policy state forward.
+
+        A site's rows are its newly closed occupied minutes plus its state (the
+        last minute already recommended, its last 59 counts and its last
+        scale-out, or the catalogue's last known scale-out for a new site). The
+        per-site step fills the idle minutes since the last recommended one,
+        fits the trailing windows and folds the cooldown; idle minutes after the
+        last occupied closed minute wait for the next close.
+        """
         prev = self.tables.latest("policy", POLICY, before=epoch).drop("epoch")
-        seed = self.sites.select("site_id", F.col("last_scale_at").alias("seed_scale"))
-        state = small_side(seed).join(prev, "site_id", "left")
-        bounds = counts.groupBy("site_id").agg(F.min("minute").alias("_first"), F.max("minute").alias("_last"))
-        b = bounds.join(small_side(state), "site_id", "left").withColumn(
-            "_lo", F.coalesce(T.epoch_s("last_minute") + 60, T.epoch_s("_first"))
-        ).withColumn("_hi", T.epoch_s("_last"))
-        spine = dense_range(b.where(F.col("_hi") >= F.col("_lo")), ["site_id"], "_lo", "_hi", 60, "_t")
-        new = spine.join(
-            counts.select("site_id", T.epoch_s("minute").alias("_t"), F.col("requests").alias("request_count")),
-            ["site_id", "_t"],
-            "left",
-        ).select("site_id", "_t", F.coalesce("request_count", F.lit(0)).alias("request_count"), F.lit(False).alias("_ctx"))
-        ctx = b.where(F.col("history").isNotNull()).select(
-            "site_id", F.posexplode("history").alias("_i", "request_count"), "last_minute", F.size("history").alias("_k")
-        ).select(
-            "site_id",
-            (T.epoch_s("last_minute") - (F.col("_k") - 1 - F.col("_i")) * 60).alias("_t"),
-            "request_count",
-            F.lit(True).alias("_ctx"),
+        state = self._seed.join(prev, "site_id", "left")
+        if self._sites_small:
+            state = F.broadcast(state)
+        rows = counts.select("site_id", T.epoch_s("minute").alias("_t"), F.col("requests").alias("request_count")).join(
+            state, "site_id", "left"
         )
-        rows = new.unionByName(ctx).join(
-            small_side(state.select("site_id", "seed_scale", "last_scale")), "site_id", "left"
+        out_schema = StructType(
+            list(RECS.fields)
+            + [
+                StructField("history", ArrayType(LongType())),
+                StructField("last_scale", TimestampType()),
+                StructField("is_state", BooleanType()),
+            ]
         )
-        out_schema = StructType(list(RECS.fields) + [StructField("history", ArrayType(LongType())), StructField("last_scale", TimestampType()), StructField("is_state", BooleanType())])
         length = C.HISTORY_LENGTH
 
         def advance(pdf: pd.DataFrame) -> pd.DataFrame:
-            pdf = pdf.sort_values("_t").reset_index(drop=True)
-            own = ~pdf["_ctx"].to_numpy()
-            start = int(np.argmax(own)) if own.any() else len(pdf)
-            y = pdf["request_count"].to_numpy(dtype=np.float64)
+            site = pdf["site_id"].iloc[0]
+            occupied = dict(zip(pdf["_t"].astype("int64"), pdf["request_count"].astype("int64")))
+            hist = pdf["history"].iloc[0]
+            hist = [] if hist is None or (not isinstance(hist, (list, np.ndarray))) else list(hist)
+            last_minute = pdf["last_minute"].iloc[0]
+            lo = int(FC._epoch_seconds(pd.Series([last_minute]))[0]) + 60 if not pd.isna(last_minute) else min(occupied)
+            hi = max(occupied)
+            minutes = np.arange(lo, hi + 60, 60, dtype=np.int64)
+            counts_new = np.array([occupied.get(int(m), 0) for m in minutes], dtype=np.int64)
+            y = np.concatenate([np.asarray(hist, dtype=np.float64), counts_new.astype(np.float64)])
+            start = len(hist)
             n, z, loads, inst = FC.trailing_fit(y, start, length)
-            ls = pdf["last_scale"].iloc[0]
-            seed_ts = pdf["seed_scale"].iloc[0]
+            ls, seed_ts = pdf["last_scale"].iloc[0], pdf["seed_scale"].iloc[0]
             carried = ls if not pd.isna(ls) else seed_ts
             init = None if pd.isna(carried) else FC._epoch_seconds(pd.Series([carried]))[0]
-            t = pdf["_t"].to_numpy(dtype=np.float64)[start:]
-            acts, why, _, last = pol.fold_policy(t, z, loads, inst, init)
-            site = pdf["site_id"].iloc[0]
+            acts, why, _, last = pol.fold_policy(minutes.astype(np.float64), z, loads, inst, init)
             recs = pd.DataFrame(
                 {
                     "site_id": site,
-                    "minute": pd.to_datetime(t, unit="s"),
-                    "request_count": pdf["request_count"].iloc[start:].astype("int64").to_numpy(),
+                    "minute": pd.to_datetime(minutes, unit="s"),
+                    "request_count": counts_new,
                     "action": acts,
                     "reason": why,
                     "suggested_instances": np.asarray(inst, dtype="int64"),
@@ -246,12 +262,11 @@ class RequestMonitor:
                     "is_state": False,
                 }
             )
-            tail = pdf["request_count"].astype("int64").to_list()[-(length - 1):]
             st = pd.DataFrame(
                 {
                     "site_id": [site],
-                    "minute": [pd.Timestamp(t[-1], unit="s") if len(t) else pd.NaT],
-                    "history": [tail],
+                    "minute": [pd.Timestamp(int(minutes[-1]), unit="s")],
+                    "history": [[int(v) for v in y[-(length - 1):]]],
                     "last_scale": [pd.Timestamp(last, unit="s") if last is not None else pd.NaT],
                     "is_state": [True],
                 }
@@ -281,18 +296,12 @@ class RequestMonitor:
         self._close(prev[0]["closed_until"], None, FLUSH_EPOCH)
 
     # ------------------------------------------------------------------ results
-    def _closed_until(self):
-        s = self.tables.latest("state", STATE, before=FLUSH_EPOCH).collect()
-        return s[0]["closed_until"] if s else None
-
     def _with_flush(self, name: str, schema: StructType) -> DataFrame:
+        """Regular output plus the rows of the last flush that no regular epoch emitted."""
         df = self.tables.read(name, schema)
-        cut = self._closed_until()
-        regular = df.where(F.col("epoch") < FLUSH_EPOCH)
-        flushed = df.where(F.col("epoch") == FLUSH_EPOCH)
-        if cut is not None:
-            flushed = flushed.where(F.col("minute") >= F.lit(cut))
-        return regular.unionByName(flushed).drop("epoch")
+        regular = df.where(F.col("epoch") < FLUSH_EPOCH).drop("epoch")
+        flushed = df.where(F.col("epoch") == FLUSH_EPOCH).drop("epoch")
+        return regular.unionByName(flushed.join(regular.select("site_id", "minute"), ["site_id", "minute"], "left_anti"))
 
     def traffic(self) -> DataFrame:
         """Per site and minute: requests, bytes, 4xx and 5xx of the kept rows (open minutes included)."""

@@ -25,11 +25,18 @@ def batch_watermarks(df: DataFrame, prior_max: dt.datetime | None, *, batch_col:
     before = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     seed = F.lit(prior_max).cast("timestamp") if prior_max is not None else F.lit(None).cast("timestamp")
     prior = F.greatest(F.max("batch_max").over(before), seed)
-    return per.withColumn("watermark", F.timestamp_micros(F.unix_micros(prior) - F.lit(delay_s * 1_000_000)))
+    return per.withColumn("watermark", F.timestamp_micros(F.unix_micros(prior) - F.lit(delay_s * 1_000_000))).select(
+        batch_col, "batch_max", "watermark"
+    )
 
 
-def flag_late(df: DataFrame, marks: DataFrame, *, batch_col: str = "batch_id", ts: str = "ts") -> DataFrame:
-    """Add ``watermark``, ``untimed`` and ``late`` (timed rows older than their batch's watermark)."""
-    j = df.join(small_side(marks.select(batch_col, "watermark")), batch_col, "left")
+def flag_late(df: DataFrame, marks: DataFrame, *, batch_col: str = "batch_id", ts: str = "ts", broadcast_marks: bool = True) -> DataFrame:
+    """Add ``watermark``, ``untimed`` and ``late`` (timed rows older than their batch's watermark).
+
+    ``marks`` has one row per upload batch; it is broadcast after a size check
+    unless the caller already marked it (``broadcast_marks=False``).
+    """
+    m = marks.select(batch_col, "watermark")
+    j = df.join(small_side(m) if broadcast_marks else m, batch_col, "left")
     late = F.col(ts).isNotNull() & F.col("watermark").isNotNull() & (F.col(ts) < F.col("watermark"))
     return j.withColumn("untimed", F.col(ts).isNull()).withColumn("late", late)
