@@ -11,12 +11,45 @@ import pandas as pd
 TABLES = ("sites", "access_lines", "requests", "metric_points", "metric_docs")
 
 
-def duck(data_dir, sql: str) -> pd.DataFrame:
+def connect(data_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con.execute(sql).df()
+    return con
+
+
+def duck(data_dir, sql: str) -> pd.DataFrame:
+    return connect(data_dir).execute(sql).df()
+
+
+def assert_same_large(sdf, data_dir, sql: str, scratch) -> None:
+    """Compare a large result without collecting it: Spark writes Parquet, DuckDB
+    takes the multiset difference in both directions (doubles rounded to 6 decimals)."""
+    path = f"{scratch}/result.parquet"
+    sdf.write.mode("overwrite").parquet(path)
+    con = connect(data_dir)
+    con.execute(f"CREATE VIEW expected AS {sql}")
+    cols = [r[0] for r in con.execute("DESCRIBE expected").fetchall()]
+    types = {r[0]: r[1] for r in con.execute("DESCRIBE expected").fetchall()}
+
+    def norm(c):
+        t = types[c]
+        if t in ("DOUBLE", "FLOAT") or t.startswith("DECIMAL"):
+            return f"round(CAST({c} AS DOUBLE), 6) AS {c}"
+        if t.startswith("TIMESTAMP"):
+            return f"CAST(timezone('UTC', CAST({c} AS TIMESTAMPTZ)) AS TIMESTAMP) AS {c}"
+        if "INT" in t:
+            return f"CAST({c} AS BIGINT) AS {c}"
+        return c
+
+    sel = ", ".join(norm(c) for c in cols)
+    got = f"SELECT {sel} FROM read_parquet('{path}/*.parquet')"
+    want = f"SELECT {sel} FROM expected"
+    n_got, n_want = (con.execute(f"SELECT count(*) FROM ({q})").fetchone()[0] for q in (got, want))
+    missing = con.execute(f"SELECT count(*) FROM ({want} EXCEPT ALL {got})").fetchone()[0]
+    extra = con.execute(f"SELECT count(*) FROM ({got} EXCEPT ALL {want})").fetchone()[0]
+    assert (n_got, missing, extra) == (n_want, 0, 0), (n_got, n_want, missing, extra)
 
 
 def _norm(v):
@@ -42,10 +75,10 @@ def _norm(v):
         return v
     if isinstance(v, int):
         return float(v)
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in list(v))
     if hasattr(v, "item"):
         return _norm(v.item())
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in list(v))
     return v
 
 
