@@ -282,8 +282,14 @@ def last_n_by_arrival(requests: DataFrame, n: int, keys: Sequence[str] = KEYS, o
 
     A ``row_number() <= n`` filter, which Spark plans as a per-partition group
     limit before the shuffle, so at most ``n`` rows per key and input
-    partition ever move, however hot the key.
+    partition ever move, however hot the key. Spark infers that limit only
+    for ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, so the
+    threshold is raised to ``n`` when it is lower.
     """
+    spark = requests.sparkSession
+    conf = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(spark.conf.get(conf, "1000")) < n:
+        spark.conf.set(conf, str(n))
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return requests.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
