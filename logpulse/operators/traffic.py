@@ -313,3 +313,22 @@ def log_tail(requests: DataFrame, n: int = C.TAIL_ROWS, keys: Sequence[str] = KE
     """The last ``n`` rows per key by arrival, newest first, each printed as one line."""
     last = last_n_by_arrival(requests, n, keys, rank_col="tail_rank")
     return last.select(*keys, F.col("tail_rank").cast("int").alias("tail_rank"), "request_id", tail_line().alias("line"))
+
+
+def top_error_paths(requests: DataFrame, n: int = 10, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Per key and UTC hour, the ``n`` request paths with the most 4xx/5xx responses.
+
+    Errors are counted per (key, hour, path) with partial aggregation; the
+    ranking keeps at most ``n`` paths per (key, hour), ties broken by path.
+    Columns: keys, ``hour_start``, ``rank``, ``dest_path``, ``errors``,
+    ``client_4xx``, ``server_5xx``.
+    """
+    errs = timed(requests).where(S.is_error("status"))
+    g = errs.groupBy(*keys, T.bucket_start("ts", 3600).alias("hour_start"), "dest_path").agg(
+        F.count(F.lit(1)).alias("errors"),
+        F.count_if(S.is_client_error("status")).alias("client_4xx"),
+        F.count_if(S.is_server_error("status")).alias("server_5xx"),
+    )
+    w = Window.partitionBy(*keys, "hour_start").orderBy(F.col("errors").desc(), F.col("dest_path"))
+    ranked = g.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return ranked.select(*keys, "hour_start", "rank", "dest_path", "errors", "client_4xx", "server_5xx")

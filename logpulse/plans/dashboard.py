@@ -200,3 +200,8 @@ def daily_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, dense per-minute request counts and bytes, idle minutes 0."""
     return B.minute_counts(_requests(spark, data_dir))
+
+
+def top_error_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and UTC hour, the ten request paths with the most client and server errors."""
+    return TR.top_error_paths(_requests(spark, data_dir), 10)
