@@ -145,3 +145,33 @@ def minute_counts(requests: DataFrame, keys: Sequence[str] = ("site_id",)) -> Da
         .agg(F.count(F.lit(1)).alias("request_count"), F.sum("bytes").alias("bytes"))
     )
     return fill_gaps(sparse, keys, "minute", 60, ["request_count", "bytes"])
+
+
+def busiest_clients(requests: DataFrame, sites: DataFrame, n: int = 10) -> DataFrame:
+    """Per site and local calendar day, the ``n`` client hosts with the most requests.
+
+    Counts requests, bytes and errors per (site, day, client) with partial
+    aggregation, then keeps at most ``n`` clients per (site, day), ties broken
+    by host name; rows without a client host are left out. ``share_pct`` is the
+    client's share of the site's timed requests that day.
+    """
+    from pyspark.sql import Window
+
+    r = with_site_offset(requests.where(F.col("ts").isNotNull()), sites)
+    day = F.date_from_unix_date(F.floor((T.epoch_s("ts") + F.col("site_offset_s")) / 86400).cast("int")).alias("local_date")
+    per_day = r.groupBy("site_id", day).agg(F.count(F.lit(1)).alias("_day_total"))
+    g = (
+        r.where(F.col("request_src").isNotNull())
+        .groupBy("site_id", day, "request_src")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.sum("bytes").alias("bytes"),
+            F.count_if(S.is_error("status")).alias("errors"),
+        )
+    )
+    w = Window.partitionBy("site_id", "local_date").orderBy(F.col("requests").desc(), F.col("request_src"))
+    top = g.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return top.join(per_day, ["site_id", "local_date"]).select(
+        "site_id", "local_date", "rank", "request_src", "requests", "bytes", "errors",
+        (100.0 * F.col("requests") / F.col("_day_total")).alias("share_pct"),
+    )

@@ -205,3 +205,8 @@ def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_error_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and UTC hour, the ten request paths with the most client and server errors."""
     return TR.top_error_paths(_requests(spark, data_dir), 10)
+
+
+def busiest_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and local day, the ten client hosts sending the most requests, with bytes and errors."""
+    return B.busiest_clients(_requests(spark, data_dir), _sites(spark, data_dir), 10)
