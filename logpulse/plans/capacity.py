@@ -215,13 +215,13 @@ def recommend_from_lines(lines: DataFrame, out_dir: str | None = None) -> DataFr
     spark = lines.sparkSession
     rollup = _site_minutes(parsed)
     if out_dir:
-        P.rejected_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/rejected")
-        rollup.write.mode("overwrite").parquet(f"{out_dir}/minute_rollup")
+        P.rejected_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+        rollup.write.mode("errorifexists").parquet(f"{out_dir}/minute_rollup")
         rollup = spark.read.parquet(f"{out_dir}/minute_rollup")
     rec = FC.rolling_recommendations(rollup, ["site_id"], time_col="minute", pos_col="pos")
     rec = rec.select("site_id", "minute", "request_count", "action", "reason", "suggested_instances", "predicted_load_avg", "is_anomaly", "estimated_hourly_cost")
     if out_dir:
-        rec.write.mode("overwrite").parquet(f"{out_dir}/recommendations")
+        rec.write.mode("errorifexists").parquet(f"{out_dir}/recommendations")
         rec = spark.read.parquet(f"{out_dir}/recommendations")
     return rec
 

@@ -86,9 +86,12 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_requests_csv(requests: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the seven request columns as delimited text with a header, no index column."""
-    w = requests.select(*partition_by, *schemas.REQUEST_COLUMNS).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+def write_requests_csv(requests: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Write the seven request columns as delimited text with a header, no index column.
+
+    By default the target must not exist yet, so an existing folder is never replaced.
+    """
+    w = requests.select(*partition_by, *schemas.REQUEST_COLUMNS).write.mode(mode).options(**CSV_WRITE_OPTIONS)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
@@ -114,7 +117,7 @@ def merge_into_one_file(spark: SparkSession, parts_dir: str, target: str, header
         key=lambda p: p.getName(),
     )
     out_path = jvm.org.apache.hadoop.fs.Path(target)
-    out = fs.create(out_path, True)
+    out = fs.create(out_path, False)
     try:
         if header is not None:
             out.write(bytearray((header + "\n").encode("utf-8")))
@@ -160,7 +163,7 @@ def export_single_csv(spark: SparkSession, numbered: DataFrame, columns: Sequenc
     parts = f"{out_dir}/_parts_{name}"
     ordered = numbered.sortWithinPartitions("position").select(*columns)
     opts = dict(CSV_WRITE_OPTIONS, header="false")
-    ordered.write.mode("overwrite").options(**opts).csv(parts)
+    ordered.write.mode("errorifexists").options(**opts).csv(parts)
     target = f"{out_dir}/{name}"
     merge_into_one_file(spark, parts, target, header=",".join(columns))
     return target
