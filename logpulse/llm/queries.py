@@ -7,8 +7,9 @@ Each function takes the session and the folder that holds the tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logpulse.llm import host_rules, shingle_join
+from logpulse.llm import host_rules, license_digests, secret_scan, shingle_join, url_model
 from logpulse.session import prepare_session
 from logpulse.sources.tables import load_table
 
@@ -26,3 +27,27 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the least id of its group of near duplicates."""
     return shingle_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's URL with the rule or model verdict."""
+    judged = url_model.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its secrets: counts of the base kinds, their digest, and all spans."""
+    found = secret_scan.find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, secret_scan.BASE_KINDS),
+        F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("secrets")).alias("spans"),
+    )
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence text or notice in the documents."""
+    return license_digests.find_licenses(_table(spark, data_dir, "documents"))
