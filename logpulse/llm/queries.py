@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm import host_rules, license_digests, secret_scan, shingle_join, url_model
+from logpulse.llm import decontaminate, host_rules, license_digests, quality_model, secret_scan, shingle_join, url_model
+from logpulse.llm.piece_codec import decoded, encoded
+from logpulse.llm.token_counts import token_count
+from logpulse.llm.vocabulary import Vocabulary
 from logpulse.session import prepare_session
 from logpulse.sources.tables import load_table
 
@@ -51,3 +54,28 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence text or notice in the documents."""
     return license_digests.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the number of tokens of its whole text."""
+    docs = _table(spark, data_dir, "documents")
+    return docs.select("doc_id", token_count(F.col("text"), Vocabulary.load()).alias("n_tokens"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its quality and whether to keep it."""
+    return quality_model.classify(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "quality", "keep")
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's piece ids, and whether decoding them gives the text back."""
+    vocabulary = Vocabulary.load()
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", encoded(F.col("text"), vocabulary).alias("ids"))
+    return docs.select(
+        "doc_id", F.size("ids").alias("n_ids"), "ids", decoded(F.col("ids"), vocabulary).eqNullSafe(F.col("text")).alias("restored")
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, also edited."""
+    return decontaminate.find_test_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
