@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm import decontaminate, host_rules, license_digests, quality_model, secret_scan, shingle_join, url_model
+from logpulse.llm import (
+    decontaminate,
+    host_rules,
+    license_digests,
+    quality_model,
+    repeated_text,
+    secret_scan,
+    shingle_join,
+    url_model,
+)
 from logpulse.llm.piece_codec import decoded, encoded
 from logpulse.llm.token_counts import token_count
 from logpulse.llm.vocabulary import Vocabulary
@@ -79,3 +88,13 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, also edited."""
     return decontaminate.find_test_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 200 bytes and more that occur more than once."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = repeated_text.without_repeats(docs, keep_first=False)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

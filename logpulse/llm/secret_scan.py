@@ -15,7 +15,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm.tables import fresh_name
+from logpulse.llm.tables import fresh_name, settled
 from logpulse.session import small_side
 
 _MOST_STRINGS = 64  # alternatives that a query keeps apart; beyond, a part of the expression counts as unknown
@@ -142,7 +142,7 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", rules=
     ``secrets`` is replaced; repeated rows are searched each.
     """
     d, k = fresh_name(docs, "doc"), fresh_name(docs, "kinds")
-    found = candidates(docs, id, text, rules).select(F.col("doc").alias(d), F.col("kinds").alias(k))
+    found = settled(candidates(docs, id, text, rules)).select(F.col("doc").alias(d), F.col("kinds").alias(k))
     content = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
     spans = [
