@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from logpulse.llm import decontaminate, host_rules, secret_scan, shingle_join
 from logpulse.llm.piece_codec import encoded
-from logpulse.llm.tables import settled
+from logpulse.llm.tables import settled, text_session
 from logpulse.llm.vocabulary import Vocabulary
-from logpulse.session import prepare_session, scratch_path, small_side
+from logpulse.session import scratch_path, small_side
 from logpulse.sources.tables import load_table, table_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that break the quality rules, and those of hosts where most do."""
+    text_session(spark)
     return host_rules.judge_documents(docs).where("kept").select(docs.columns)
 
 
@@ -64,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages on ``documents``; each result is stored, so a lost executor costs no more than one stage."""
-    prepare_session(spark)
+    text_session(spark)
     path = table_path(data_dir, "documents")
     folder = scratch_path(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 
 from logpulse.llm.vocabulary import Vocabulary
 
-INDEX_BYTES = 2 << 20   # words indexed at a time
+INDEX_BYTES = 1 << 20   # words indexed at a time
+WORDS_KEPT = 400_000    # words whose ids a task remembers before it starts anew
 LONGEST_WORD = 200      # bytes; longer words (and those with runs of spaces) are merged one by one
 
 # Stand-ins, never found in UTF-8: a NUL, which separates words in the index, and
@@ -177,7 +180,7 @@ class _Numbered(dict):
 
 
 class Encoder:
-    """Encodes columns of text, each distinct word of a column once."""
+    """Encodes columns of text; remembers the ids of the words it has met."""
 
     def __init__(self, merges: Merges):
         self.merges = merges
@@ -187,6 +190,11 @@ class Encoder:
         self.reach = -(-int(self.lengths.max()) // 8) * 8
         padded = np.frombuffer(b"".join(p.ljust(self.reach, b"\0") for p, _ in listed), ">u8")
         self.pieces = padded.reshape(len(listed), -1).astype(np.uint64)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.done = _Numbered(), 0
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``words`` in a row, and where each word's end: through the index, or by merging what it does not hold."""
@@ -267,9 +275,14 @@ class Encoder:
         """Ids of each text; null stays null, the empty text has none."""
         split = self.merges.words.findall
         coded = lambda t: b" " + t.replace(b"\0", _NUL).replace("▁".encode(), _MARK) if t else b""
-        known = _Numbered()
-        rows = [np.fromiter(map(known.__getitem__, split(coded(t.as_py()))), np.int32) for t in column.cast(pa.large_binary())]
-        ids, ends = self.encode_words(list(known))
+        if len(self.known) > WORDS_KEPT:
+            self._forget()
+        number = self.known.__getitem__
+        rows = [np.fromiter(map(number, split(coded(t.as_py()))), np.int32) for t in column.cast(pa.large_binary())]
+        ids, ends = self.encode_words(list(islice(self.known, self.done, None)))
+        self.done = len(self.known)
+        self.ends = ends = np.append(self.ends, ends[1:] + len(self.ids))
+        self.ids = ids = np.append(self.ids, ids)
         out = []
         for row in rows:
             start = ends[row]
@@ -288,8 +301,8 @@ def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     merges = Merges(vocabulary)
 
     @F.arrow_udf("array<int>")
-    def encode(column: pa.Array) -> pa.Array:
-        return Encoder(merges).encode(column)
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(Encoder(merges).encode, columns)
 
     return encode(text)
 

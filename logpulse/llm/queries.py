@@ -20,14 +20,14 @@ from logpulse.llm import (
     url_model,
 )
 from logpulse.llm.piece_codec import decoded, encoded
+from logpulse.llm.tables import text_session
 from logpulse.llm.token_counts import token_count
 from logpulse.llm.vocabulary import Vocabulary
-from logpulse.session import prepare_session
 from logpulse.sources.tables import load_table
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return load_table(prepare_session(spark), data_dir, name)
+    return load_table(text_session(spark), data_dir, name)
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,13 @@ more than ``D`` parts, linked documents agree in at least one, so joining on
 single parts (within a band of similar sizes) finds every link. Documents with
 equal sets are one vertex from the start.
 
-Within a group that agrees in a part, only links to the group's least vertex
-are verified first; most groups are then one component. Vertices of groups that
-are not are compared once more, by bit sketches inside the tasks, and only
-pairs of different components whose sketches allow a link are verified. So a
-large group of copies never becomes all its pairs, yet no link is lost.
+Parts hold few members, so texts that share a common phrase may agree in one by
+chance. Each set therefore also has a *bit sketch* of its members' parities, whose
+Hamming distance is such a bound too; only pairs that it allows are compared in
+full. Of a group that agrees in a part, first only the pairs with its least vertex
+are looked at; most groups are then one component. In the others, the bit sketches
+of members in different components are compared inside the tasks. So a large group
+of copies never becomes all its pairs, yet no link is lost.
 """
 
 from __future__ import annotations
@@ -33,12 +35,13 @@ from logpulse.session import small_side
 
 SHINGLE_WORDS = 5
 SIMILARITY_PCT = 80
-KEYS_PER_TASK = 2_000_000   # part keys that one task sorts
-SKETCH_WORDS = 32           # 64-bit words of the bit sketch that re-checks open groups
+KEYS_PER_TASK = 1_000_000   # part keys that one task sorts
+SKETCH_WORDS = 16           # 64-bit words of the bit sketch
+MEMBERS_PER_TASK = 200_000  # group members whose sketches one task compares
 _LEVELS = 12                # hash functions tried before empty parts count as agreement
 
 _LOWER = lower_table()
-_KEYS = "bucket int, keys binary, owners binary, vertices binary, labels binary, sizes binary, sketches binary"
+_KEYS = "bucket int, keys binary, owners binary, vertices binary"
 
 
 def shingle_sets(text: pa.Array) -> Iterator[np.ndarray]:
@@ -64,12 +67,21 @@ def _vertex(members: np.ndarray) -> int:
     return int(mix(np.bitwise_xor.reduce(mix(members + np.uint64(1)), keepdims=True) + np.uint64(len(members)))[0].view(np.int64))
 
 
-@F.arrow_udf(T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("vertex", T.LongType())]))
+def bit_sketch(members: np.ndarray) -> np.ndarray:
+    """Parities of the members in ``64 * SKETCH_WORDS`` cells; two sketches differ in no more bits than the sets do."""
+    cells = np.bincount(((members >> np.uint64(5)) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits((cells & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
+_DIGEST = {"n_shingles": T.LongType(), "vertex": T.LongType(), "sketch": T.ArrayType(T.LongType())}
+
+
+@F.arrow_udf(T.StructType([T.StructField(name, kind) for name, kind in _DIGEST.items()]))
 def _digest(text: pa.Array) -> pa.Array:
-    rows = [(len(s), _vertex(s) if len(s) else None) for s in shingle_sets(text)]
-    return pa.StructArray.from_arrays(
-        [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64())], names=["n_shingles", "vertex"]
-    )
+    rows = [(len(s), _vertex(s), bit_sketch(s)) if len(s) else (0, None, None) for s in shingle_sets(text)]
+    columns = zip(*rows) if rows else ([], [], [])
+    kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
+    return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=list(_DIGEST))
 
 
 @F.arrow_udf(T.StructType([T.StructField("vertex", T.LongType()), T.StructField("members", T.ArrayType(T.LongType()))]))
@@ -126,35 +138,28 @@ def part_keys(members: np.ndarray, bounds: list[int]) -> np.ndarray:
     return np.concatenate(found)
 
 
-def bit_sketch(members: np.ndarray) -> np.ndarray:
-    """Parities of the members in ``64 * SKETCH_WORDS`` cells; two sketches differ in no more bits than the sets do."""
-    cells = np.bincount((members >> np.uint64(5)) % np.uint64(64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
-    return np.packbits((cells & 1).astype(np.uint8), bitorder="little").view(np.uint64)
-
-
-def _dealt(sets: list[np.ndarray], vertices, labels, buckets: int, bounds: list[int], sketched: bool) -> pa.RecordBatch:
-    """One row for each bucket with the part keys of ``sets`` that fall in it."""
-    keys = [part_keys(s, bounds) for s in sets]
-    owners = np.repeat(np.arange(len(sets), dtype=np.uint32), [len(k) for k in keys])
-    keys = np.concatenate(keys)
-    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-    vertices, labels = np.array(vertices, np.int64), np.array(labels, np.int64)
-    sizes = np.array([len(s) for s in sets], np.int64)
-    sketches = np.stack([bit_sketch(s) for s in sets]) if sketched else None
-    rows = []
-    for b in np.flatnonzero(np.diff(cuts)).tolist():
-        own = order[cuts[b] : cuts[b + 1]]
-        present, local = np.unique(owners[own], return_inverse=True)
-        rows.append((b, keys[own].tobytes(), local.astype(np.uint32).tobytes(), vertices[present].tobytes(),
-                     *((x[present].tobytes() for x in (labels, sizes, sketches)) if sketched else (b"", b"", b""))))
-    names = ["bucket", "keys", "owners", "vertices", "labels", "sizes", "sketches"]
-    kinds = [pa.int32()] + [pa.binary()] * 6
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
-
-
-def _keys_of_texts(buckets: int, bounds: list[int]):
+def _deal_keys(buckets: int, bounds: list[int]):
+    """Part keys of whole batches, one row for each bucket that gets some.
+
+    A bucket has about as many keys whatever the corpus, so 32 bits tell them
+    apart well enough within it.
+    """
+
+    def dealt(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+        keys = [part_keys(s, bounds) for s in sets.values()]
+        owners = np.repeat(np.arange(len(sets), dtype=np.uint32), [len(k) for k in keys])
+        keys = np.concatenate(keys)
+        bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+        vertices, rows = np.array(list(sets), np.int64), []
+        for b in np.flatnonzero(np.diff(cuts)).tolist():
+            own = order[cuts[b] : cuts[b + 1]]
+            present, local = np.unique(owners[own], return_inverse=True)
+            rows.append((b, keys[own].astype(np.uint32).tobytes(), local.astype(np.uint32).tobytes(), vertices[present].tobytes()))
+        kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["bucket", "keys", "owners", "vertices"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets: dict[int, np.ndarray] = {}
         held = 0
@@ -164,81 +169,46 @@ def _keys_of_texts(buckets: int, bounds: list[int]):
                     sets[v] = s
                     held += len(s)
                 if held > KEYS_PER_TASK:
-                    yield _dealt(list(sets.values()), list(sets), [0] * len(sets), buckets, bounds, False)
+                    yield dealt(sets)
                     sets, held = {}, 0
         if sets:
-            yield _dealt(list(sets.values()), list(sets), [0] * len(sets), buckets, bounds, False)
-
-    return run
-
-
-def _keys_of_sets(buckets: int, bounds: list[int]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = batch.column("members")
-            values = members.flatten().to_numpy().view(np.uint64)
-            ends = np.cumsum(np.append(0, members.value_lengths().to_numpy()))
-            at = 0
-            while at < len(batch):  # about as many members at a time as a task sorts
-                end = max(at + 1, int(np.searchsorted(ends, ends[at] + KEYS_PER_TASK, side="right")) - 1)
-                yield _dealt([values[ends[k] : ends[k + 1]] for k in range(at, end)],
-                             batch.column("vertex")[at:end].to_numpy(), batch.column("component")[at:end].to_numpy(), buckets, bounds, True)
-                at = end
+            yield dealt(sets)
 
     return run
 
 
-def _meetings(table: pa.Table) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
-    """The keys of a bucket that several vertices have: positions sorted by key, starts of the groups, and the vertices."""
-    base, keys, owners = 0, [], []
-    about: dict[str, list[np.ndarray]] = {"vertices": [], "labels": [], "sizes": [], "sketches": []}
-    for row in table.to_pylist():
-        keys.append(np.frombuffer(row["keys"], np.uint64))
-        owners.append(np.frombuffer(row["owners"], np.uint32).astype(np.int64) + base)
-        for name, parts in about.items():
-            parts.append(np.frombuffer(row[name], np.uint64 if name == "sketches" else np.int64))
-        base += len(about["vertices"][-1])
-    key, owner = np.concatenate(keys), np.concatenate(owners)
-    info = {name: np.concatenate(parts) for name, parts in about.items()}
+def _groups(table: pa.Table) -> pa.Table:
+    """The distinct groups of vertices that share a key, each in ascending order."""
+    rows = table.to_pylist()
+    key = np.concatenate([np.frombuffer(r["keys"], np.uint32) for r in rows])
+    vertex = np.concatenate([np.frombuffer(r["vertices"], np.int64)[np.frombuffer(r["owners"], np.uint32)] for r in rows])
+    del rows
     order = np.argsort(key)
-    key = key[order]
-    same = key[1:] == key[:-1]
-    shared = np.append(same, False) | np.append(False, same)
-    key, owner = key[shared], owner[order[shared]]
-    order = np.lexsort((info["vertices"][owner], key))
-    key, owner = key[order], owner[order]
-    if len(key):  # the same set may come from several tasks
-        new = np.append(True, (key[1:] != key[:-1]) | (np.diff(info["vertices"][owner]) != 0))
-        key, owner = key[new], owner[new]
-    return owner, np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64), info
-
-
-def _pairs(a: np.ndarray, b: np.ndarray) -> pa.Table:
-    both = np.unique(np.stack([a, b], axis=1), axis=0) if len(a) else np.zeros((0, 2), np.int64)
-    return pa.table({"a": both[:, 0], "b": both[:, 1]})
-
-
-def _least_pairs(table: pa.Table) -> pa.Table:
-    """Every vertex of a group with the group's least vertex."""
-    owner, starts, info = _meetings(table)
-    v = info["vertices"][owner]
-    center = np.repeat(v[starts], np.diff(np.append(starts, len(v))))
-    return _pairs(center[center != v], v[center != v])
+    same = key[order][1:] == key[order][:-1]
+    order = order[np.append(same, False) | np.append(False, same)]
+    key, vertex = key[order], vertex[order]
+    order = np.lexsort((vertex, key))
+    key, vertex = key[order], vertex[order]
+    new = np.append(True, (key[1:] != key[:-1]) | (vertex[1:] != vertex[:-1]))[: len(key)]  # a set may come from several tasks
+    key, vertex = key[new], vertex[new]
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    found = {g.tobytes(): g for g in np.split(vertex, starts[1:]) if len(g) > 1}
+    return pa.table({"members": pa.array(list(found.values()), pa.list_(pa.int64()))})
 
 
 def _open_pairs(table: pa.Table) -> pa.Table:
     """Pairs of a group that lie in different components and whose sizes and sketches allow a link."""
-    owner, starts, info = _meetings(table)
-    sketches = info["sketches"].reshape(-1, SKETCH_WORDS)
-    a, b, seen = [], [], set()
-    for group in np.split(owner, starts[1:]) if len(owner) else []:
-        vertex, label, size = (info[k][group] for k in ("vertices", "labels", "sizes"))
-        if (label == label[0]).all() or (name := vertex.tobytes()) in seen:
+    table = table.sort_by([("group", "ascending"), ("vertex", "ascending")]).combine_chunks()
+    group, vertices, labels, sizes = (table[k].to_numpy() for k in ("group", "vertex", "component", "n_shingles"))
+    sketches = pa.concat_arrays(table["sketch"].chunks).flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+    cuts = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group))
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for first, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        vertex, label, size, bits = (x[first:end] for x in (vertices, labels, sizes, sketches))
+        if (label == label[0]).all():
             continue
-        seen.add(name)
-        bits = sketches[group]
-        step = max(1, (1 << 22) // (len(group) * SKETCH_WORDS))
-        for at in range(0, len(group), step):
+        step = max(1, (1 << 21) // (len(vertex) * SKETCH_WORDS))
+        for at in range(0, len(vertex), step):
             i = slice(at, at + step)
             apart = np.bitwise_count(bits[i, None] ^ bits[None]).sum(axis=2, dtype=np.int64)
             near = (label[i, None] != label[None]) & (vertex[i, None] < vertex[None])
@@ -246,16 +216,36 @@ def _open_pairs(table: pa.Table) -> pa.Table:
             x, y = np.nonzero(near)
             a.append(vertex[at + x])
             b.append(vertex[y])
-    return _pairs(np.concatenate(a) if a else np.zeros(0, np.int64), np.concatenate(b) if b else np.zeros(0, np.int64))
+    both = np.unique(np.stack([np.concatenate(a), np.concatenate(b)], axis=1), axis=0)
+    return pa.table({"a": both[:, 0], "b": both[:, 1]})
+
+
+def _possible(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The ``pairs`` whose sizes and bit sketches allow a link."""
+    side = lambda s: vertices.select(F.col("vertex").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("sketch").alias(f"of_{s}"))
+    apart = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    apart = F.greatest(apart, F.abs(F.col("n_a") - F.col("n_b")))
+    allowed = apart * (100 + SIMILARITY_PCT) <= (100 - SIMILARITY_PCT) * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(allowed).select("a", "b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` with ``linked``: whether the whole sets are similar enough."""
+def _links(pairs: DataFrame, docs: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The ``pairs`` whose whole sets are similar enough. ``docs`` has ``id`` and ``text``."""
+    pairs = settled(pairs)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
+    holders = settled(vertices.join(wanted, "vertex").select("vertex", "holder"))
+    sets = (
+        docs.join(small_side(holders), F.col("id") == F.col("holder"))
+        .select(F.col("vertex").alias("wanted"), _members(F.col("text")).alias("m"))
+        .where("m.vertex = wanted")
+        .select("m.*")
+    )
+    sets = settled(sets.dropDuplicates(["vertex"]))
     a = sets.select(F.col("vertex").alias("a"), F.col("members").alias("of_a"))
     b = sets.select(F.col("vertex").alias("b"), F.col("members").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
-    return pairs.join(a, "a").join(b, "b").select("a", "b", (100 * common >= SIMILARITY_PCT * union).alias("linked"))
+    return settled(pairs.join(a, "a").join(b, "b").where(100 * common >= SIMILARITY_PCT * union).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -266,48 +256,28 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     repeated row is a copy like any other; null ids are never a component's
     name unless all of its ids are null. An empty table gives an empty result.
     """
-    digest = settled(docs.select(F.col(id).alias("id"), _digest(F.col(text)).alias("d")).select("id", "d.*"))
+    docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    digest = settled(docs.select("id", _digest("text").alias("d")).select("id", "d.*"))
     total, longest = digest.agg(F.sum("n_shingles"), F.max("n_shingles")).first()
-    bounds = size_bands(2 * (longest or 1))
-    buckets = -(-(total or 1) // KEYS_PER_TASK)
-
-    keys = docs.select(F.col(text).alias("text")).mapInArrow(_keys_of_texts(buckets, bounds), _KEYS)
-    pairs = settled(keys.groupBy("bucket").applyInArrow(_least_pairs, "a long, b long").distinct())
+    vertices = digest.where("vertex is not null").groupBy("vertex")
+    vertices = settled(vertices.agg(F.min("id").alias("holder"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
 
-    # The whole sets of the vertices that meet another one, from one document each.
-    met = pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
-    holders = digest.join(met, "vertex").groupBy("vertex").agg(F.min("id").alias("holder"))
-    holders = settled(holders)
-    sets = (
-        docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-        .join(small_side(holders), F.col("id") == F.col("holder"))
-        .select(F.col("vertex").alias("wanted"), _members(F.col("text")).alias("m"))
-        .where("m.vertex = wanted")
-        .select("m.*")
-    )
-    sets = settled(sets.dropDuplicates(["vertex"]))
-    checked = settled(_verified(pairs, sets))
-    links = checked.where("linked").select("a", "b")
+    keys = docs.select("text").mapInArrow(_deal_keys(-(-(total or 1) // KEYS_PER_TASK), size_bands(2 * (longest or 1))), _KEYS)
+    groups = settled(keys.groupBy("bucket").applyInArrow(_groups, "members array<long>"))
+    first = groups.select(F.col("members")[0].alias("a"), F.explode(F.slice("members", 2, F.size("members"))).alias("b")).distinct()
+    links = _links(_possible(first, vertices), docs, vertices)
     parts = settled(connected_components(links))
 
-    # Groups whose least vertex is in another component than a member may hold more links.
-    named = lambda side: parts.select(F.col("vertex").alias(side), F.col("component").alias(f"of_{side}"))
-    apart = checked.where("not linked").join(named("a"), "a", "left").join(named("b"), "b", "left")
-    apart = apart.where("coalesce(of_a, a) <> coalesce(of_b, b)").select("a").distinct()
-    opened = checked.join(apart, "a", "left_semi").select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
-    opened = settled(
-        sets.join(opened, "vertex")
-        .join(parts, "vertex", "left")
-        .select("vertex", F.coalesce("component", "vertex").alias("component"), "members")
-    )
-    (members,) = opened.agg(F.sum(F.size("members"))).first()
-    if members:
-        buckets = -(-members // KEYS_PER_TASK)
-        again = opened.mapInArrow(_keys_of_sets(buckets, bounds), _KEYS).groupBy("bucket").applyInArrow(_open_pairs, "a long, b long")
-        more = _verified(again.distinct(), sets).where("linked").select("a", "b")
+    # In groups of three and more, members other than the least may link to each other.
+    members = groups.where("size(members) > 2").select(F.xxhash64("members").alias("group"), F.explode("members").alias("vertex"))
+    buckets = 1 + members.count() // MEMBERS_PER_TASK
+    known = vertices.join(parts, "vertex", "left").withColumn("component", F.coalesce("component", "vertex")).drop("holder")
+    again = members.join(known, "vertex").groupBy(F.pmod("group", F.lit(buckets)).alias("bucket")).applyInArrow(_open_pairs, "a long, b long")
+    more = _links(again.distinct(), docs, vertices)
+    if not more.isEmpty():
         parts = connected_components(links.unionByName(more))
 
-    whole = digest.join(parts, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
+    whole = digest.drop("sketch").join(parts, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
     whole = settled(whole)
     names = whole.where("component is not null").groupBy("component").agg(F.min("id").alias("least"), F.count("*").alias("n"))
     names = names.where("n > 1").select("component", "least")

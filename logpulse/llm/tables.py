@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.session import checkpoint_root
+from logpulse.session import checkpoint_root, prepare_session
+
+TEXTS_PER_BATCH = 2000
+
+
+def text_session(spark: SparkSession) -> SparkSession:
+    """Prepare the session for jobs on long texts: few rows at a time go to Python workers.
+
+    Spark's default of 10,000 rows suits numbers; as many texts and their
+    working copies would fill an executor.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    return prepare_session(spark)
 
 
 def settled(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ pieces, and a text's count is the sum over its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from logpulse.llm.vocabulary import Vocabulary
 
+WORDS_KEPT = 400_000  # words whose counts a task remembers before it starts anew
+
 
 def piece_trie(scores: dict[str, float]) -> dict:
     """Nested dictionaries by character; the key ``""`` holds the score of the piece that ends there."""
@@ -76,13 +78,15 @@ def token_count(text: Column, vocabulary: Vocabulary) -> Column:
     pieces = piece_trie(scores)
 
     @F.arrow_udf("long")
-    def count(column: pa.Array) -> pa.Array:
-        words: set[str] = set()
-        for text in column:
-            words.update((text.as_py() or "").split(" "))
-        # Of each word as it stands after a space.
-        counts = count_pieces((" " + w for w in words), pieces, unknown)
-        counts = {w: counts[" " + w] for w in words}
-        return pa.array([sum(map(counts.__getitem__, t.split(" "))) if (t := text.as_py()) else 0 for text in column], pa.int64())
+    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counts: dict[str, int] = {}
+        for column in columns:
+            if len(counts) > WORDS_KEPT:
+                counts = {}
+            new: set[str] = set()
+            for text in column:
+                new.update(w for w in (text.as_py() or "").split(" ") if w not in counts)
+            counts |= {w[1:]: n for w, n in count_pieces((" " + w for w in new), pieces, unknown).items()}
+            yield pa.array([sum(map(counts.__getitem__, t.split(" "))) if (t := text.as_py()) else 0 for text in column], pa.int64())
 
     return count(text)
