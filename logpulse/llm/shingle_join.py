@@ -35,8 +35,8 @@ from logpulse.session import small_side
 
 SHINGLE_WORDS = 5
 SIMILARITY_PCT = 80
-KEYS_PER_TASK = 1_000_000   # part keys that one task sorts
-SKETCH_WORDS = 16           # 64-bit words of the bit sketch
+KEYS_PER_TASK = 2_000_000   # part keys that one task sorts
+SKETCH_WORDS = 16           # 64-bit words of a short bit sketch
 MEMBERS_PER_TASK = 200_000  # group members whose sketches one task compares
 _LEVELS = 12                # hash functions tried before empty parts count as agreement
 
@@ -67,20 +67,26 @@ def _vertex(members: np.ndarray) -> int:
     return int(mix(np.bitwise_xor.reduce(mix(members + np.uint64(1)), keepdims=True) + np.uint64(len(members)))[0].view(np.int64))
 
 
-def bit_sketch(members: np.ndarray) -> np.ndarray:
-    """Parities of the members in ``64 * SKETCH_WORDS`` cells; two sketches differ in no more bits than the sets do."""
-    cells = np.bincount(((members >> np.uint64(5)) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+def bit_sketch(members: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+    """Parities of the members in ``64 * words`` cells; two sketches differ in no more bits than the sets do."""
+    cells = np.bincount(((members >> np.uint64(5)) % np.uint64(64 * words)).astype(np.int64), minlength=64 * words)
     return np.packbits((cells & 1).astype(np.uint8), bitorder="little").view(np.int64)
 
 
-_DIGEST = {"n_shingles": T.LongType(), "vertex": T.LongType(), "sketch": T.ArrayType(T.LongType())}
+def wide_words(n: int) -> int:
+    """Words of a sketch with at least two bits for each of ``n`` members: a power of two times the short one's."""
+    return SKETCH_WORDS << max(0, (max(1, 2 * n) - 1).bit_length() - (64 * SKETCH_WORDS - 1).bit_length())
+
+
+_DIGEST = {"n_shingles": T.LongType(), "vertex": T.LongType(), "sketch": T.ArrayType(T.LongType()), "wide": T.ArrayType(T.LongType())}
 
 
 @F.arrow_udf(T.StructType([T.StructField(name, kind) for name, kind in _DIGEST.items()]))
 def _digest(text: pa.Array) -> pa.Array:
-    rows = [(len(s), _vertex(s), bit_sketch(s)) if len(s) else (0, None, None) for s in shingle_sets(text)]
-    columns = zip(*rows) if rows else ([], [], [])
-    kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
+    about = lambda s: (len(s), _vertex(s), bit_sketch(s), bit_sketch(s, wide_words(len(s))))
+    rows = [about(s) if len(s) else (0, None, None, None) for s in shingle_sets(text)]
+    columns = zip(*rows) if rows else ([], [], [], [])
+    kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
     return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=list(_DIGEST))
 
 
@@ -202,7 +208,7 @@ def _open_pairs(table: pa.Table) -> pa.Table:
     group, vertices, labels, sizes = (table[k].to_numpy() for k in ("group", "vertex", "component", "n_shingles"))
     sketches = pa.concat_arrays(table["sketch"].chunks).flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
     cuts = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group))
-    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    found = [np.zeros((0, 5), np.int64)]
     for first, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
         vertex, label, size, bits = (x[first:end] for x in (vertices, labels, sizes, sketches))
         if (label == label[0]).all():
@@ -214,16 +220,22 @@ def _open_pairs(table: pa.Table) -> pa.Table:
             near = (label[i, None] != label[None]) & (vertex[i, None] < vertex[None])
             near &= apart * (100 + SIMILARITY_PCT) <= (100 - SIMILARITY_PCT) * (size[i, None] + size[None])
             x, y = np.nonzero(near)
-            a.append(vertex[at + x])
-            b.append(vertex[y])
-    both = np.unique(np.stack([np.concatenate(a), np.concatenate(b)], axis=1), axis=0)
-    return pa.table({"a": both[:, 0], "b": both[:, 1]})
+            found.append(np.stack([vertex[at + x], vertex[y], label[at + x], label[y], apart[x, y]], axis=1))
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.table({name: pairs[:, k] for k, name in enumerate(("a", "b", "of_a", "of_b", "apart"))})
 
 
 def _possible(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The ``pairs`` whose sizes and bit sketches allow a link."""
-    side = lambda s: vertices.select(F.col("vertex").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("sketch").alias(f"of_{s}"))
-    apart = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    """The ``pairs`` whose sizes and wide sketches allow a link.
+
+    Sizes that do have sketches of one length, or of which one is twice as long
+    and folds onto the other.
+    """
+    side = lambda s: vertices.select(F.col("vertex").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("wide").alias(f"of_{s}"))
+    length = F.least(F.size("of_a"), F.size("of_b"))
+    halves = lambda x: F.zip_with(F.slice(x, F.lit(1), length), F.slice(x, length + 1, length), lambda p, q: p.bitwiseXOR(q))
+    folded = lambda x: F.when(F.size(x) > length, halves(x)).otherwise(F.col(x))
+    apart = F.aggregate(F.zip_with(folded("of_a"), folded("of_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     apart = F.greatest(apart, F.abs(F.col("n_a") - F.col("n_b")))
     allowed = apart * (100 + SIMILARITY_PCT) <= (100 - SIMILARITY_PCT) * (F.col("n_a") + F.col("n_b"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(allowed).select("a", "b")
@@ -260,7 +272,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     digest = settled(docs.select("id", _digest("text").alias("d")).select("id", "d.*"))
     total, longest = digest.agg(F.sum("n_shingles"), F.max("n_shingles")).first()
     vertices = digest.where("vertex is not null").groupBy("vertex")
-    vertices = settled(vertices.agg(F.min("id").alias("holder"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
+    vertices = settled(vertices.agg(F.min("id").alias("holder"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")))
 
     keys = docs.select("text").mapInArrow(_deal_keys(-(-(total or 1) // KEYS_PER_TASK), size_bands(2 * (longest or 1))), _KEYS)
     groups = settled(keys.groupBy("bucket").applyInArrow(_groups, "members array<long>"))
@@ -268,16 +280,22 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     links = _links(_possible(first, vertices), docs, vertices)
     parts = settled(connected_components(links))
 
-    # In groups of three and more, members other than the least may link to each other.
+    # In groups of three and more, members other than the least may link to each other. The
+    # likeliest pair of any two components goes first: what it joins needs no more comparison.
     members = groups.where("size(members) > 2").select(F.xxhash64("members").alias("group"), F.explode("members").alias("vertex"))
-    buckets = 1 + members.count() // MEMBERS_PER_TASK
-    known = vertices.join(parts, "vertex", "left").withColumn("component", F.coalesce("component", "vertex")).drop("holder")
-    again = members.join(known, "vertex").groupBy(F.pmod("group", F.lit(buckets)).alias("bucket")).applyInArrow(_open_pairs, "a long, b long")
-    more = _links(again.distinct(), docs, vertices)
-    if not more.isEmpty():
-        parts = connected_components(links.unionByName(more))
-
-    whole = digest.drop("sketch").join(parts, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
+    bucket = F.pmod("group", F.lit(1 + members.count() // MEMBERS_PER_TASK)).alias("bucket")
+    for likeliest in (True, False):
+        known = vertices.join(parts, "vertex", "left").withColumn("component", F.coalesce("component", "vertex")).drop("holder", "wide")
+        pairs = members.join(known, "vertex").groupBy(bucket).applyInArrow(_open_pairs, "a long, b long, of_a long, of_b long, apart long")
+        if likeliest:
+            two = (F.least("of_a", "of_b").alias("one"), F.greatest("of_a", "of_b").alias("other"))
+            pairs = pairs.groupBy(*two).agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.*")
+        more = _links(_possible(pairs.select("a", "b").distinct(), vertices), docs, vertices)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            parts = settled(connected_components(links))
+
+    whole = digest.drop("sketch", "wide").join(parts, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
     whole = settled(whole)
     names = whole.where("component is not null").groupBy("component").agg(F.min("id").alias("least"), F.count("*").alias("n"))
     names = names.where("n > 1").select("component", "least")
