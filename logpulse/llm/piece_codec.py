@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from logpulse.llm.vocabulary import Vocabulary
 
-INDEX_BYTES = 1 << 20   # words indexed at a time
-WORDS_KEPT = 400_000    # words whose ids a task remembers before it starts anew
+INDEX_BYTES = 1 << 18   # words indexed at a time
+WORDS_KEPT = 200_000    # words whose ids a task remembers before it starts anew
 LONGEST_WORD = 200      # bytes; longer words (and those with runs of spaces) are merged one by one
 
 # Stand-ins, never found in UTF-8: a NUL, which separates words in the index, and
@@ -229,7 +229,7 @@ class Encoder:
         index = SuffixArray(data, self.reach)
         low, high = index.occurrences(self.pieces, self.lengths)
         found = high - low
-        piece = np.repeat(np.arange(len(found)), found)
+        piece = np.repeat(np.arange(len(found), dtype=np.int32), found)
         begin = index.order[_ranges(low, found)]
         del index
         length = self.lengths[piece]

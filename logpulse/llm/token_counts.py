@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logpulse.llm.vocabulary import Vocabulary
 
-WORDS_KEPT = 400_000  # words whose counts a task remembers before it starts anew
+WORDS_KEPT = 200_000  # words whose counts a task remembers before it starts anew
 
 
 def piece_trie(scores: dict[str, float]) -> dict:
