@@ -11,8 +11,8 @@ defaults of the monitoring dashboard and the scaling policy.
 # (?d): only "\n" ends a line, so "." also matches U+0085, CR and U+2028.
 LINE_PATTERN = r'(?dU)^(\S+) - - \[([^\]]+)\] "(.*)" (\d+) (\S+)'
 # The same grammar consuming the rest of the line, so one replacement can lay
-# the five fields out NUL-separated.
-LINE_PATTERN_WHOLE = r'(?dsU)^(\S+) - - \[([^\]]+)\] "(.*)" (\d+) (\S+).*'
+# the five fields out NUL-separated. Only the rest may hold line breaks.
+LINE_PATTERN_WHOLE = r'(?dU)^(\S+) - - \[([^\]]+)\] "(.*)" (\d+) (\S+)(?s:.*)'
 
 # HTTP methods recognised at the start of the request text, tried in this order.
 HTTP_METHODS = ("GET", "POST", "PUT", "DELETE", "HEAD", "OPTIONS", "PATCH", "CONNECT", "TRACE")

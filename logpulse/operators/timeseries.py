@@ -17,9 +17,6 @@ from logpulse.functions import timecols as T
 
 # Steps generated per spine chunk.
 SPINE_CHUNK_STEPS = 4096
-# Largest span, in steps, a single key may cover before gap filling refuses
-# (guards against one stray timestamp decades away).
-MAX_SPAN_STEPS = 400_000_000
 
 
 def dense_range(
@@ -40,18 +37,9 @@ def dense_range(
     """
     keys = list(keys)
     step = F.col(step_s).cast("long") if isinstance(step_s, str) else F.lit(int(step_s)).cast("long")
-    span = (F.col(hi) - F.col(lo)) / step
-    guarded = bounds.select(
-        *keys,
-        F.col(lo).alias("_lo"),
-        F.col(hi).alias("_hi"),
-        step.alias("__step"),
-        F.when(span <= MAX_SPAN_STEPS, F.lit(True)).otherwise(
-            F.raise_error(F.lit(f"time span exceeds {MAX_SPAN_STEPS} steps"))
-        ).alias("_ok"),
-    )
+    spans = bounds.select(*keys, F.col(lo).alias("_lo"), F.col(hi).alias("_hi"), step.alias("__step"))
     chunk = F.col("__step") * SPINE_CHUNK_STEPS
-    chunks = guarded.where(F.col("_ok")).select(
+    chunks = spans.where("_lo <= _hi").select(
         *keys, "_lo", "_hi", "__step", F.explode(F.sequence(F.col("_lo"), F.col("_hi"), chunk)).alias("_c")
     )
     # Chunks of one key spread over all tasks before the inner explode.

@@ -74,7 +74,17 @@ def lines_from_table(access_lines: DataFrame) -> DataFrame:
 # comma, quote or line break quoted, inner quotes doubled. Empty strings are
 # written quoted ("") and nulls as an unquoted empty field; the reader maps the
 # unquoted empty field to its null marker, so both read back unchanged.
-CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "emptyValue": '""', "nullValue": "", "encoding": "UTF-8"}
+# Spaces and control characters at the ends of a field are part of it.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "emptyValue": '""',
+    "nullValue": "",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -105,8 +115,7 @@ def read_requests_csv(spark: SparkSession, path: str, schema: StructType = schem
 def merge_into_one_file(spark: SparkSession, parts_dir: str, target: str, header: str | None) -> None:
     """Concatenate the part files of ``parts_dir`` (in name order) into ``target``.
 
-    On file systems with a native concat (HDFS) the parts are joined by
-    metadata only; elsewhere the bytes are streamed through a buffer.
+    The bytes are streamed through a buffer of the driver process.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

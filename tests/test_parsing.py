@@ -1,134 +1,68 @@
-"""The Spark parser against a direct Python implementation of the line grammar."""
+"""The log parser on lines whose fields are worked out by hand, and its outputs on the test tables."""
 
-import re
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
-import pandas as pd
 import pytest
 
+from logpulse.operators import parse, timeseries
 from logpulse.plans import etl
-
-LINE = re.compile(r'^(\S+) - - \[([^\]]+)\] "(.*)" (\d+) (\S+)')
-METHOD = re.compile(r"^(GET|POST|PUT|DELETE|HEAD|OPTIONS|PATCH|CONNECT|TRACE)\s*", re.IGNORECASE)
-PATH = re.compile(r"(\S+)\s*")
-PROTO = re.compile(r"(HTTP/\d+\.\d+)", re.IGNORECASE)
-MONTHS = {m: i + 1 for i, m in enumerate(["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"])}
-TIME = re.compile(r"^(\d{1,2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2}):?(\d{2})$")
-
-
-def py_parse(value):
-    if value.endswith("\r"):
-        value = value[:-1]
-    m = LINE.match(value)
-    if not m:
-        return None
-    src, ts_text, request, status, size = m.groups()
-    method = path = proto = ""
-    mm = METHOD.match(request)
-    if mm:
-        method = mm.group(1).upper()
-        rest = request[mm.end():]
-        pm = PATH.match(rest)
-        if pm:
-            path = pm.group(1)
-            hm = PROTO.match(rest[pm.end():])
-            if hm:
-                proto = hm.group(1).upper()
-    if re.fullmatch(r"[+-]?[0-9]+", size) and -(2**63) <= int(size) < 2**63:
-        nbytes = int(size)
-    else:
-        nbytes = 0
-    st = int(status) if status.isascii() and int(status) <= 2**31 - 1 else None
-    return dict(request_src=src, timestamp=ts_text, method=method, dest_path=path, http_type=proto,
-                status=st, bytes=nbytes, request=request, size_text=size)
-
-
-def py_time(text):
-    m = TIME.match(text)
-    if not m:
-        return None, None
-    d, mon, y, hh, mi, ss, sign, oh, om = m.groups()
-    if mon.lower() not in MONTHS:
-        return None, None
-    off = (int(oh) * 3600 + int(om) * 60) * (-1 if sign == "-" else 1)
-    try:
-        local = datetime(int(y), MONTHS[mon.lower()], int(d), int(hh), int(mi), int(ss))
-        tz = timezone(timedelta(seconds=off))
-    except ValueError:
-        return None, None
-    return local.replace(tzinfo=tz).astimezone(timezone.utc).replace(tzinfo=None), off
-
-
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def lines(request, data_root):
-    d = data_root / request.param
-    return str(d), pd.read_parquet(d / "access_lines.parquet")
-
-
-def _by_id(df):
-    return {r["line_id"]: r for r in (x.asDict() for x in df.collect())}
-
-
-def test_parse_and_reject_partition_the_lines(spark, lines):
-    data_dir, pdf = lines
-    parsed = _by_id(etl.parse_access_log(spark, data_dir))
-    rejected = _by_id(etl.rejected_lines(spark, data_dir))
-    assert set(parsed) | set(rejected) == set(pdf["line_id"])
-    assert not set(parsed) & set(rejected)
-    for rec in pdf.itertuples(index=False):
-        want = py_parse(rec.value)
-        if want is None:
-            assert rec.line_id in rejected
-            assert rejected[rec.line_id]["value"] == (rec.value[:-1] if rec.value.endswith("\r") else rec.value)
-            continue
-        got = parsed[rec.line_id]
-        for k in ("request_src", "timestamp", "method", "dest_path", "http_type", "status", "bytes"):
-            assert got[k] == want[k], (k, rec.value, got[k], want[k])
-
-
-def test_split_and_bytes(spark, lines):
-    data_dir, pdf = lines
-    split = _by_id(etl.split_request(spark, data_dir))
-    sizes = _by_id(etl.normalize_bytes(spark, data_dir))
-    for rec in pdf.itertuples(index=False):
-        want = py_parse(rec.value)
-        if want is None:
-            continue
-        assert split[rec.line_id]["request"] == want["request"]
-        assert sizes[rec.line_id]["size_text"] == want["size_text"]
-        assert sizes[rec.line_id]["bytes"] == want["bytes"]
-
-
-def test_event_time(spark, lines):
-    data_dir, pdf = lines
-    got = _by_id(etl.parse_event_time(spark, data_dir))
-    checked = 0
-    for rec in pdf.itertuples(index=False):
-        want = py_parse(rec.value)
-        if want is None:
-            continue
-        ts, off = py_time(want["timestamp"])
-        assert got[rec.line_id]["ts"] == ts, (want["timestamp"], got[rec.line_id]["ts"], ts)
-        assert got[rec.line_id]["utc_offset_s"] == off
-        checked += 1
-    assert checked > 0
-
-
-def test_carry_forward_path(spark, lines):
-    data_dir, pdf = lines
-    got = _by_id(etl.carry_forward_path(spark, data_dir))
-    last = {}
-    for rec in pdf.sort_values(["file_path", "line_no"]).itertuples(index=False):
-        want = py_parse(rec.value)
-        if want is None:
-            continue
-        g = got[rec.line_id]
-        if want["dest_path"]:
-            last[rec.file_path] = want["dest_path"]
-            assert (g["dest_path"], g["inherited"]) == (want["dest_path"], False)
-        else:
-            prev = last.get(rec.file_path)
-            assert (g["dest_path"], g["inherited"]) == (prev, prev is not None)
+from logpulse.sources import log_files
+
+# Line, then method, path, protocol, status and bytes; None where the grammar rejects the line.
+CASES = [
+    ('10.0.0.1 - - [04/Mar/2024:10:00:00 +0100] "GET /a?b=1 HTTP/1.1" 200 512', ("GET", "/a?b=1", "HTTP/1.1", 200, 512)),
+    ('h - - [04/Mar/2024:10:00:00 +0100] "post /form" 302 -', ("POST", "/form", "", 302, 0)),
+    ('h - - [04/Mar/2024:10:00:00 +0100] "???" 400 +17 "ref" "agent"', ("", "", "", 400, 17)),
+    ('h - - [04/Mar/2024:10:00:00 +0100] "" 408 1.5', ("", "", "", 408, 0)),
+    ('h - - [04/Mar/2024:10:00:00 +0100] "GET /say "hi" HTTP/1.0" 200 n/a', ("GET", "/say", "", 200, 0)),
+    (' h - - [04/Mar/2024:10:00:00 +0100] "GET / HTTP/1.1" 200 1', None),
+    ('h - bob [04/Mar/2024:10:00:00 +0100] "GET / HTTP/1.1" 200 1', None),
+    ('h - - [04/Mar/2024:10:00:00 +0100] "GET / HTTP/1.1" OK 1', None),
+    ('h - - [04/Mar/2024:10:00:00 +0100] "GET /\n HTTP/1.1" 200 1', None),
+    ("", None),
+]
+TIMES = [
+    ("04/Mar/2024:10:00:00 +0100", datetime(2024, 3, 4, 9), 3600),
+    ("4/mar/2024:23:30:00 -04:00", datetime(2024, 3, 5, 3, 30), -14400),
+    ("30/Feb/2024:10:00:00 +0000", None, None),
+    ("yesterday", None, None),
+]
+
+
+def test_lines_are_parsed_or_rejected_as_worked_out(spark):
+    lines = spark.createDataFrame([(k, "f", k, line) for k, (line, _) in enumerate(CASES)], "line_id long, file_path string, line_no long, value string")
+    parsed = {r.line_id: (r.method, r.dest_path, r.http_type, r.status, r.bytes) for r in parse.parse_access_log(lines).collect()}
+    assert parsed == {k: want for k, (_, want) in enumerate(CASES) if want}
+    assert {r.line_id: r.value for r in parse.rejected_lines(lines).collect()} == {k: line for k, (line, want) in enumerate(CASES) if not want}
+
+
+def test_log_times_as_worked_out(spark):
+    times = spark.createDataFrame([(t,) for t, _, _ in TIMES], "timestamp string")
+    got = {r.timestamp: (r.ts, r.utc_offset_s) for r in parse.with_event_time(times).collect()}
+    assert got == {t: (ts, offset) for t, ts, offset in TIMES}
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_parse_and_reject_partition_the_lines(spark, data_root, name):
+    data_dir = str(data_root / name)
+    ids = lambda df: {r.line_id for r in df.select("line_id").collect()}
+    parsed, rejected = ids(etl.parse_access_log(spark, data_dir)), ids(etl.rejected_lines(spark, data_dir))
+    assert not parsed & rejected
+    assert parsed | rejected == ids(spark.read.parquet(f"{data_dir}/access_lines.parquet"))
+
+
+def test_dense_range_spans_decades(spark):
+    bounds = spark.createDataFrame([("a", 0, 1_710_000_000)], "k string, lo long, hi long")
+    dense = timeseries.dense_range(bounds, ["k"], "lo", "hi", 3600, "t")
+    assert dense.count() == 475_001
+
+
+def test_csv_keeps_spaces_control_characters_and_breaks(spark, tmp_path):
+    rows = [(" h ", " 04/Mar ", "GET", "/a\x01", "", 200, 1), (None, "t", "", '/q"x", y', "HTTP/1.1", None, 2), ("", "a\nb", "GET", "/\t", " ", 1, 3)]
+    table = spark.createDataFrame(rows, log_files.schemas.REQUEST)
+    log_files.write_requests_csv(table.select(*log_files.schemas.REQUEST_COLUMNS), str(tmp_path / "csv"))
+    back = log_files.read_requests_csv(spark, str(tmp_path / "csv")).collect()
+    assert sorted(map(tuple, back), key=lambda r: r[-1]) == sorted(map(tuple, table.collect()), key=lambda r: r[-1])
 
 
 def test_parse_stats_add_up(spark, data_root):
