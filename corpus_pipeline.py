@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 
 from logpulse.llm import decontaminate, host_rules, secret_scan, shingle_join
 from logpulse.llm.piece_codec import encoded
-from logpulse.llm.tables import settled, text_session
+from logpulse.llm.tables import fresh_name, settled, text_session
 from logpulse.llm.vocabulary import Vocabulary
 from logpulse.session import scratch_path, small_side
 from logpulse.sources.tables import load_table, table_path
 
 
+def _with_row_name(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that names each row by its id and text, and that column.
+
+    Ids may be missing or repeated; a verdict on one text must not strike another.
+    """
+    name = fresh_name(docs, "row_name")
+    return docs.withColumn(name, F.struct("doc_id", F.xxhash64("text").alias("content"))), name
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that break the quality rules, and those of hosts where most do."""
     text_session(spark)
@@ -25,22 +34,23 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the least id."""
-    groups = settled(shingle_join.near_duplicates(docs))
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(small_side(others), "doc_id", "left_anti")
-    # Rows that repeat an id are copies too, but their ids cannot tell them apart.
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    """Of each group of near duplicates keep the document with the least id; of repeated rows, one."""
+    named, row = _with_row_name(docs)
+    groups = settled(shingle_join.near_duplicates(named, id=row))
+    others = groups.where(F.col(row) != F.col("component_id")).select(row).distinct()
+    kept = named.join(small_side(others), row, "left_anti")
+    repeated = groups.groupBy(row).count().where("count > 1").select(row)
     if not repeated.isEmpty():
         again = small_side(repeated)
-        kept = kept.join(again, "doc_id", "left_anti").unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        kept = kept.join(again, row, "left_anti").unionByName(kept.join(again, row, "left_semi").dropDuplicates([row]))
     return kept.select(docs.columns)
 
 
 def drop_test_material(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, also an edited one."""
-    found = settled(decontaminate.find_test_items(docs, load_table(spark, data_dir, "benchmark")).select("doc_id").distinct())
-    return docs.join(small_side(found), "doc_id", "left_anti").select(docs.columns)
+    named, row = _with_row_name(docs)
+    found = settled(decontaminate.find_test_items(named, load_table(spark, data_dir, "benchmark"), id=row).select(row).distinct())
+    return named.join(small_side(found), row, "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -139,7 +139,8 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", rules=
 
     Offsets count code points, the end is exclusive. Spans of one rule do not
     overlap; those of different rules may. Null text has none. An input column
-    ``secrets`` is replaced; repeated rows are searched each.
+    ``secrets`` is replaced; repeated rows are searched each, and so are rows
+    without an id.
     """
     d, k = fresh_name(docs, "doc"), fresh_name(docs, "kinds")
     found = settled(candidates(docs, id, text, rules)).select(F.col("doc").alias(d), F.col("kinds").alias(k))
@@ -150,7 +151,7 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", rules=
         else F.when(content.rlike(r.pattern), _spans(content, r, n)).otherwise(none)
         for n, r in enumerate(rules)
     ]
-    return docs.join(small_side(found), F.col(id) == F.col(d), "left").withColumn("secrets", F.array_sort(F.concat(*spans))).drop(d, k)
+    return docs.join(small_side(found), F.col(id).eqNullSafe(F.col(d)), "left").withColumn("secrets", F.array_sort(F.concat(*spans))).drop(d, k)
 
 
 def span_list(spans: Column) -> Column:

@@ -247,7 +247,7 @@ def _links(pairs: DataFrame, docs: DataFrame, vertices: DataFrame) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
     holders = settled(vertices.join(wanted, "vertex").select("vertex", "holder"))
     sets = (
-        docs.join(small_side(holders), F.col("id") == F.col("holder"))
+        docs.join(small_side(holders), F.col("id").eqNullSafe(F.col("holder.id")) & (F.xxhash64("text") == F.col("holder.content")))
         .select(F.col("vertex").alias("wanted"), _members(F.col("text")).alias("m"))
         .where("m.vertex = wanted")
         .select("m.*")
@@ -269,10 +269,10 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     name unless all of its ids are null. An empty table gives an empty result.
     """
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    digest = settled(docs.select("id", _digest("text").alias("d")).select("id", "d.*"))
+    digest = settled(docs.select("id", F.xxhash64("text").alias("content"), _digest("text").alias("d")).select("id", "content", "d.*"))
     total, longest = digest.agg(F.sum("n_shingles"), F.max("n_shingles")).first()
     vertices = digest.where("vertex is not null").groupBy("vertex")
-    vertices = settled(vertices.agg(F.min("id").alias("holder"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")))
+    vertices = settled(vertices.agg(F.max(F.struct("id", "content")).alias("holder"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")))
 
     keys = docs.select("text").mapInArrow(_deal_keys(-(-(total or 1) // KEYS_PER_TASK), size_bands(2 * (longest or 1))), _KEYS)
     groups = settled(keys.groupBy("bucket").applyInArrow(_groups, "members array<long>"))
@@ -295,7 +295,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
             links = links.unionByName(more)
             parts = settled(connected_components(links))
 
-    whole = digest.drop("sketch", "wide").join(parts, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
+    whole = digest.drop("content", "sketch", "wide").join(parts, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
     whole = settled(whole)
     names = whole.where("component is not null").groupBy("component").agg(F.min("id").alias("least"), F.count("*").alias("n"))
     names = names.where("n > 1").select("component", "least")

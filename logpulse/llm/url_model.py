@@ -113,7 +113,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[Rule, ...] = RUL
     """
     part = lambda k: F.coalesce(F.regexp_extract(F.col(url), r"://([^/?#]*)([^?#]*)", k), F.lit(""))
     m, s = fresh_name(pages, "modelled"), fresh_name(pages, "model_score")
-    judged = pages.withColumns({"host": F.translate(part(1), _UPPER, _LOWER), "path": part(2)} if url.lower() not in ("host", "path") else {})
+    judged = pages.withColumns({"host": F.translate(part(1), _UPPER, _LOWER), "path": part(2)})
     host, path = F.col("host"), F.col("path")
     longest = sorted(rules, key=lambda r: -len(r.host + r.path))
     pick = lambda value: F.coalesce(*[F.when(r.fits(host, path), F.lit(value(r))) for r in longest], F.lit(None).cast("string"))
