@@ -28,7 +28,7 @@ from logpulse.operators import forecast as FC
 from logpulse.operators import parse as P
 from logpulse.operators import scaling as pol
 from logpulse.operators.timeseries import dense_metric_series, fill_gaps, latest_metric_points
-from logpulse.session import prepare_session, spread_by
+from logpulse.session import prepare_session, scratch_path, spread_by
 from logpulse.sources import log_files, metric_docs
 from logpulse.sources.tables import load_table
 
@@ -184,6 +184,32 @@ def capacity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.join(series, ["site_id", "hour_start"])
 
 
+def backtest(recommended: DataFrame) -> DataFrame:
+    """Per site, how each minute's suggested instances would have served the next minute's load.
+
+    ``recommended`` has ``series_id`` (``<site>/...``), ``ts``, ``request_count``
+    and ``suggested_instances`` for every minute of each series.
+    """
+    serving = F.lag("suggested_instances").over(Window.partitionBy("series_id").orderBy("ts"))
+    judged = recommended.withColumn("site_id", F.split("series_id", "/").getItem(0)).withColumn("serving", serving).where("serving is not null")
+    minutes = judged.groupBy("site_id", "ts").agg(F.sum("serving").alias("fleet"), F.sum("request_count").alias("load"))
+    needed = F.greatest(F.lit(0), F.ceil(F.col("load") / C.CAPACITY_PER_INSTANCE)).cast("long")
+    served = (C.CAPACITY_PER_INSTANCE * F.col("fleet")).cast("long")
+    return minutes.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("minutes"),
+        F.count_if(needed > F.col("fleet")).alias("under_minutes"),
+        F.sum(F.greatest(F.lit(0), F.col("load") - served)).alias("unserved_requests"),
+        F.sum("fleet").alias("instance_minutes"),
+        F.sum(F.greatest(F.lit(0), F.col("fleet") - needed)).alias("idle_instance_minutes"),
+        (F.sum("fleet") * C.COST_PER_INSTANCE_HOUR / 60).alias("cost"),
+    )
+
+
+def scaling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, under-served minutes, idle instances and cost had the recommendations been followed."""
+    return backtest(timeline(_points(spark, data_dir)))
+
+
 def _site_minutes(requests: DataFrame) -> DataFrame:
     sparse = (
         requests.where(F.col("ts").isNotNull())
@@ -228,8 +254,6 @@ def recommend_from_lines(lines: DataFrame, out_dir: str | None = None) -> DataFr
 
 def scaling_from_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end from raw log lines to per-site, per-minute recommendations with cooldown."""
-    from logpulse.session import scratch_path
-
     prepare_session(spark)
     lines = log_files.lines_from_table(load_table(spark, data_dir, "access_lines"))
     return recommend_from_lines(lines, scratch_path(spark, "scaling-from-logs"))
@@ -244,8 +268,15 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per point of every valid posted document."""
-    return metric_docs.metric_history_points(_decoded(spark, data_dir))
+    """One row per point of every valid posted document; rejected ones are quarantined and counted."""
+    decoded = _decoded(spark, data_dir)
+    metric_docs.quarantine(decoded, scratch_path(spark, "rejected-documents"))
+    return metric_docs.metric_history_points(decoded)
+
+
+def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected document with the reason and its bad points, for the caller to mend and resend."""
+    return metric_docs.rejected(_decoded(spark, data_dir))
 
 
 def _doc_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
