@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import datetime as dt
+import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from logpulse.operators import parse as P
+from logpulse.streaming.epochs import EpochTables
 
 
 def parsed_requests(lines: DataFrame) -> DataFrame:
@@ -43,23 +46,35 @@ def start_ingest(
     return out
 
 
-def progress_rows(query: StreamingQuery) -> list[dict]:
-    """Rows processed so far, run time and rate after each micro-batch of ``query``."""
-    rows, total, t0 = [], 0, None
-    for p in query.recentProgress:
-        ts = p["timestamp"]
-        when = dt.datetime.fromisoformat(ts.replace("Z", "+00:00"))
-        t0 = t0 or when
-        total += int(p["numInputRows"])
-        dur = p.get("durationMs", {}).get("triggerExecution", 0) / 1000.0
-        run = (when - t0).total_seconds() + dur
-        rows.append(
-            {
-                "batch_id": int(p["batchId"]),
-                "rows_in_batch": int(p["numInputRows"]),
-                "rows_so_far": total,
-                "run_time_s": run,
-                "rows_per_s": total / run if run > 0 else None,
-            }
+class RequestLoad:
+    """Append a stream's rows to a table, with a ledger of what each micro-batch brought.
+
+    Table and ledger are written per micro-batch and replaced if it runs again,
+    so neither a restart nor a replay loses or repeats rows of the totals.
+    """
+
+    LEDGER = StructType([StructField("rows_in_batch", LongType()), StructField("seconds", DoubleType())])
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark = spark
+        self.tables = EpochTables(spark, out_dir)
+
+    def process(self, batch: DataFrame, epoch: int) -> None:
+        began, seen = time.monotonic(), Observation("loaded")
+        self.tables.write(batch.observe(seen, F.count(F.lit(1)).alias("rows")), "rows", epoch)
+        entry = self.spark.createDataFrame([(seen.get["rows"], time.monotonic() - began)], self.LEDGER)
+        self.tables.write(entry, "ledger", epoch)
+
+    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        w = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+        return w.start()
+
+    def progress(self) -> DataFrame:
+        """Per micro-batch: its rows, and rows, run time and rows per second from the first one on."""
+        so_far = Window.orderBy("epoch")  # one small row per micro-batch
+        totals = self.tables.read("ledger", self.LEDGER).select(
+            F.col("epoch").alias("batch_id"), "rows_in_batch",
+            F.sum("rows_in_batch").over(so_far).alias("rows_so_far"), F.sum("seconds").over(so_far).alias("run_time_s"),
         )
-    return rows
+        return totals.withColumn("rows_per_s", F.try_divide("rows_so_far", "run_time_s"))

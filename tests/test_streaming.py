@@ -5,6 +5,7 @@ late rows, untimed rows and exact repeats.
 """
 
 import datetime as dt
+import itertools
 import os
 import random
 from pathlib import Path
@@ -18,7 +19,7 @@ from logpulse.operators import forecast as FC
 from logpulse.operators import traffic as TR
 from logpulse.operators.timeseries import fill_gaps
 from logpulse.functions import timecols as T
-from logpulse.streaming import live, sources
+from logpulse.streaming import ingest, live, sources
 from logpulse.streaming.monitor import RequestMonitor
 
 T0 = dt.datetime(2024, 3, 4, 0, 0, 0)
@@ -149,3 +150,18 @@ def test_live_views_equal_batch(spark, rows, tmp_path):
     tail = live.merge_log_tail(spark.read.parquet(str(tmp_path / "t")))
     w = TR.log_tail(batch_df)
     assert sorted(map(tuple, tail.collect())) == sorted(map(tuple, w.collect()))
+
+
+def test_load_totals_cover_every_batch_of_all_runs(spark, rows, tmp_path):
+    files = land(spark, rows, tmp_path / "staged")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    load = ingest.RequestLoad(spark, str(tmp_path / "out"))
+    for some in (files[:7], files[7:]):
+        for f in some:
+            os.link(f, inbox / f.name)
+        load.start(sources.request_stream(spark, str(inbox), 2), str(tmp_path / "ckpt")).awaitTermination()
+    ledger = sorted(load.progress().collect(), key=lambda r: r.batch_id)
+    assert len(ledger) == -(-7 // 2) + -(-(len(files) - 7) // 2)
+    assert [r.rows_so_far for r in ledger] == list(itertools.accumulate(r.rows_in_batch for r in ledger))
+    assert ledger[-1].rows_so_far == len(rows) == spark.read.parquet(str(tmp_path / "out" / "rows")).count()
