@@ -14,9 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are processed in slices of about this many bytes, so that the working
-# arrays of a task stay near 50 MB whatever the batch holds. A single longer
+# arrays of a task stay near 15 MB whatever the batch holds. A single longer
 # text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE_BYTES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
