@@ -1,10 +1,9 @@
 """Training documents that hold passages of test items, also edited ones.
 
-Word n-grams of a test item that are rare in the corpus are its seeds. A
-document that holds several seeds of an item near one diagonal may hold the
-item; a Smith-Waterman alignment of the words there scores how much of it.
-Rarity is relative to the item: the rarer half of its n-grams are seeds, so an
-item that leaked into very many documents keeps its seeds.
+All word n-grams of a test item are its seeds, however frequent they are: in an
+edited copy few of them are left, and those of an item that leaked into very
+many documents are frequent themselves. Around each seed in a document, a
+Smith-Waterman alignment scores how much of the item stands there.
 
 Items are compared in blocks of bounded size, each against all documents.
 """
@@ -12,6 +11,7 @@ Items are compared in blocks of bounded size, each against all documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,12 @@ from pyspark.sql import types as T
 from logpulse.llm.textcodes import Hasher, Texts, lower_table, sequence_hashes, slices, within_text, word_ranges
 
 SEED_WORDS = 3
-MIN_SEEDS = 2            # seeds of an item that must lie close together
 MIN_SCORE = 0.5          # alignment score as a share of a whole, unchanged copy's
 MIN_ITEM_WORDS = 8       # shorter items are phrases that texts share by chance
 ITEMS_PER_BLOCK = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 _ALIGNED_CELLS = 1 << 20  # word pairs compared at a time
+_SEED_PAIRS = 1 << 20     # seeds in texts, once for each item that has them, held at a time
 
 # ASCII letters and digits (in lower case) and all other characters' bytes make words.
 _PLAIN = lower_table(separators=[b for b in range(128) if not chr(b).isalnum()])
@@ -91,37 +91,26 @@ class _Items:
         self.at = np.flatnonzero(within_text(self.first, SEED_WORDS, len(grams)))
         self.item = np.searchsorted(self.first, self.at, side="right") - 1
         long_enough = np.diff(self.first)[self.item] >= MIN_ITEM_WORDS
-        self.at, self.item = self.at[long_enough], self.item[long_enough]
-        self.grams = grams[self.at]
+        self._take(np.flatnonzero(long_enough)[np.argsort(grams[self.at[long_enough]], kind="stable")], grams[self.at])
 
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Keep each item's n-grams that are no more frequent in the corpus than its median one."""
-        seen = np.array([counts.get(g, 0) for g in self.grams.view(np.int64).tolist()])
-        rare = np.zeros(len(seen), bool)
-        for i in np.unique(self.item).tolist():
-            own = self.item == i if len(seen) < 1000 else slice(*np.searchsorted(self.item, [i, i + 1]))
-            rare[own] = seen[own] <= np.median(seen[own])
-        order = np.argsort(self.grams[rare], kind="stable")
-        self.at, self.item, self.grams = (x[rare][order] for x in (self.at, self.item, self.grams))
+    def _take(self, rows: np.ndarray, grams: np.ndarray) -> None:
+        self.at, self.item, self.grams = self.at[rows], self.item[rows], grams[rows]
 
-
-def _count_grams(lookup: _Lookup):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(lookup.wanted), np.int64)
-        for batch in batches:
-            for _, _, _, _, text, grams in _seed_hits(batch.column(0), lookup):
-                once = np.unique(np.stack([text.astype(np.uint64), grams]), axis=1)[1]
-                total += np.bincount(np.searchsorted(lookup.wanted, once), minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(lookup.wanted[some].view(np.int64)), pa.array(total[some])], names=["gram", "n"])
-
-    return run
+    def halves(self) -> Iterator[_Items]:
+        """The n-grams of the first and of the other items."""
+        middle = (int(self.item.min()) + int(self.item.max()) + 1) // 2
+        for part in (self.item < middle, self.item >= middle):
+            half = copy(self)
+            half._take(np.flatnonzero(part), self.grams)
+            yield half
 
 
 def _passages(items: _Items, first: np.ndarray, hits: np.ndarray, text: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """Rows ``(text, item, first word, end word)`` where seeds of an item lie close to one diagonal."""
+    """Rows ``(text, item, first word, end word)`` around seeds of an item that lie close to one diagonal."""
     low = np.searchsorted(items.grams, grams, side="left")
     n = np.searchsorted(items.grams, grams, side="right") - low
+    if n.sum() > _SEED_PAIRS and items.item.min() < items.item.max():
+        return np.concatenate([_passages(half, first, hits, text, grams) for half in items.halves()])
     which = np.repeat(low - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
     text, item = np.repeat(text, n), items.item[which]
     start = np.repeat(hits, n) - (items.at[which] - items.first[item])
@@ -130,8 +119,7 @@ def _passages(items: _Items, first: np.ndarray, hits: np.ndarray, text: np.ndarr
     size = np.diff(items.first)[item]
     new = np.append(True, (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(start) > size[1:] // 2))[: len(text)]
     cuts = np.flatnonzero(new)
-    many = np.diff(np.append(cuts, len(text))) >= MIN_SEEDS
-    a, b = cuts[many], np.append(cuts, len(text))[1:][many] - 1
+    a, b = cuts, np.append(cuts, len(text))[1:] - 1
     text, item, size = text[a], item[a], size[a]
     return np.stack([text, item, np.maximum(start[a] - size // 4, first[text]), np.minimum(start[b] + size + size // 4, first[text + 1])], axis=1)
 
@@ -200,8 +188,6 @@ def find_test_items(
         known = _Items([r["text"] for r in rows])
         if not len(known.grams):
             continue
-        counts = docs.select("text").mapInArrow(_count_grams(_Lookup(known.grams)), "gram long, n long")
-        known.keep_rare({r["gram"]: r["n"] for r in counts.groupBy("gram").agg(F.sum("n").alias("n")).collect()})
         match = _match(known, [r["item"] for r in rows], *map(to_arrow_type, kinds))
         found = found.unionByName(docs.mapInArrow(match, schema))
     best = found.groupBy("doc", "item").agg(F.max(F.struct("score", (-F.col("first_word")).alias("earliest"), "end_word")).alias("best"))
