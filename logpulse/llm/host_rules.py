@@ -4,7 +4,8 @@ Single documents break crude rules by accident; a host most of whose documents
 break them is a bad source. The rules are measured on every document, failures
 are summed per host, and each host's failure rate is shrunk towards the
 corpus by a beta prior fitted to the hosts themselves, so that a host with few
-documents is not condemned by one or two of them.
+documents is not condemned by one or two of them. A document that breaks a rule
+is rejected on any host.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 MIN_WORDS = 50           # shorter documents fail
 MAX_REPEAT_PCT = 50      # more words than this in repeated 3-word windows fail
-MAX_SYMBOL_PCT = 10      # more symbols per 100 words than this count against the host
-MAX_HOST_FAILURES = 0.75  # hosts whose shrunk failure rate is above are rejected
+MAX_SYMBOL_PCT = 10      # documents with more symbols per 100 words are not kept
+MAX_HOST_FAILURES = 0.5  # hosts whose shrunk failure rate is above are rejected
 
 _WORDS = lower_table(lower=False)
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -96,6 +97,11 @@ def fails_rules(m: Column) -> Column:
     return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PCT * m["n_words"])
 
 
+def breaks_rules(m: Column) -> Column:
+    """Whether a document is not worth keeping and counts against its host: it fails by itself or is full of symbols."""
+    return fails_rules(m) | (100 * m["n_symbols"] > MAX_SYMBOL_PCT * m["n_words"])
+
+
 def host_failure_rates(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """Per host: ``n_docs``, ``n_failed`` and ``failure_rate``, shrunk by the fitted beta prior.
 
@@ -103,12 +109,11 @@ def host_failure_rates(docs: DataFrame, text: str = "text", host: str = "source"
     per host.
     """
     m = measure_text(F.col(text))
-    failed = fails_rules(F.col("m")) | (100 * F.col("m.n_symbols") > MAX_SYMBOL_PCT * F.col("m.n_words"))
     hosts = settled(
         docs.where(F.col(host).isNotNull())
         .select(F.col(host).alias("host"), m.alias("m"))
         .groupBy("host")
-        .agg(F.count("*").alias("n_docs"), F.sum(failed.cast("long")).alias("n_failed"))
+        .agg(F.count("*").alias("n_docs"), F.sum(breaks_rules(F.col("m")).cast("long")).alias("n_failed"))
     )
     # Method of moments: what the hosts' rates differ beyond chance gives the prior's strength.
     rate = F.col("n_failed") / F.col("n_docs")
@@ -132,7 +137,8 @@ def host_failure_rates(docs: DataFrame, text: str = "text", host: str = "source"
 def judge_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """Add the rule measures, ``base_failed`` and ``kept`` to every document.
 
-    A document is kept unless it fails the rules itself or its host is rejected.
+    A document is kept unless it breaks a rule itself or its host is rejected;
+    ``base_failed`` leaves out the rule on symbols.
     Null text counts as empty and fails; without a host only the document's own
     rules count. Repeated rows are judged and returned each. Input columns named
     like an added one are replaced. An empty table gives an empty result.
@@ -143,8 +149,8 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source") -
     )
     m = fresh_name(docs, "measures")
     judged = docs.withColumn(m, measure_text(F.col(text))).join(small_side(hosts), F.col(host) == F.col(h), "left")
-    failed = fails_rules(F.col(m))
+    good_host = F.coalesce(F.col(r), F.lit(0.0)) <= MAX_HOST_FAILURES
     return judged.withColumns(
         {k: F.col(m)[k] for k in MEASURES}
-        | {"base_failed": failed, "kept": ~failed & (F.coalesce(F.col(r), F.lit(0.0)) <= MAX_HOST_FAILURES)}
+        | {"base_failed": fails_rules(F.col(m)), "kept": ~breaks_rules(F.col(m)) & good_host}
     ).drop(m, h, r)
