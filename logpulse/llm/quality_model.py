@@ -6,6 +6,9 @@ is: expectation-maximisation estimates the accuracies and the share of good
 texts from the counts of vote patterns alone. The resulting label probabilities
 train a linear scorer on hashed character trigrams and text measures, which also
 judges texts on which the heuristics abstain or disagree.
+
+Toxicity is judged in the same way by heuristics, a label model and a scorer of
+its own: well-written texts can be abusive.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logpulse.llm.insults import INSULTS
 from logpulse.llm.tables import fresh_name
 from logpulse.llm.textcodes import Hasher, Texts, lower_table, mix, slices, word_ranges
 
@@ -25,6 +29,7 @@ TRIGRAM_FEATURES = 2048
 MEASURE_BINS = 12
 SAMPLE_TEXTS = 4000     # texts that train the scorer, chosen by hash; the label model counts all
 KEEP_ABOVE = 0.5
+MAX_TOXICITY = 0.5      # more toxic texts are not kept
 MAX_MISFIRE = 0.005     # no heuristic calls more good texts bad than this
 EM_STEPS = 100
 TRAINING_STEPS = 300
@@ -46,7 +51,42 @@ HEURISTICS = (
     ("repeated_share", 0.8, 0.6),
     ("stops_per_word", 0.01, 0.04),
     ("word_bytes", 14.0, 9.0),
+    # Insults per word, by kind and in all.
+    *((kind, 0.005, 0.001) for kind in INSULTS),
+    ("insults", 0.01, 0.002),
 )
+_TOXIC = len(HEURISTICS) - len(INSULTS) - 1  # from here on the heuristics judge toxicity, before it quality
+
+_LETTERS = lower_table(separators=[b for b in range(128) if not chr(b).isalpha()])
+
+
+def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-case words without punctuation, and each text's first word."""
+    coded = _LETTERS[texts.data]
+    starts, ends, first = word_ranges(texts, coded)
+    return Hasher(coded).ranges(starts, ends), first
+
+
+def _insult_hashes() -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of all insults, and the kind of each."""
+    words = [w.encode() for kind in INSULTS.values() for w in kind.split()]
+    offsets = np.append(0, np.cumsum([len(w) for w in words]))
+    hashes, _ = _word_hashes(Texts(np.frombuffer(b"".join(words), np.uint8), offsets))
+    order = np.argsort(hashes)
+    return hashes[order], np.repeat(np.arange(len(INSULTS)), [len(kind.split()) for kind in INSULTS.values()])[order]
+
+
+_INSULT, _KIND = _insult_hashes()
+
+
+def _insults(texts: Texts) -> np.ndarray:
+    """Insults per word of each text: one column per kind, and their sum."""
+    hashes, first = _word_hashes(texts)
+    found = np.flatnonzero(np.isin(hashes, _INSULT))
+    of_text = np.searchsorted(first, found, side="right") - 1
+    kind = _KIND[np.searchsorted(_INSULT, hashes[found])]
+    counts = np.bincount(of_text * len(INSULTS) + kind, minlength=len(texts) * len(INSULTS)).reshape(len(texts), -1)
+    return np.column_stack([counts, counts.sum(axis=1)]) / np.maximum(np.diff(first), 1)[:, None]
 
 
 def measures(texts: Texts) -> np.ndarray:
@@ -66,6 +106,7 @@ def measures(texts: Texts) -> np.ndarray:
             (words - np.bincount(of_text[distinct], minlength=n)) / per_word,
             texts.counts(_STOP[data]) / per_word,
             np.bincount(of_text, weights=ends - starts, minlength=n) / per_word,
+            *_insults(texts).T,
         ],
         axis=1,
     )
@@ -170,39 +211,47 @@ def fit_scorer(x: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def classify(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``quality`` (0 to 1) and ``keep`` to every row.
+    """Add ``quality`` and ``toxicity`` (0 to 1) and ``keep`` to every row.
 
-    Null and empty texts have no quality: 0 and not kept. An input column of an
+    Null and empty texts have no quality and no toxicity: 0 and not kept. An input column of an
     added name is replaced; repeated rows get equal scores; an empty table gives
     an empty result.
     """
     filled = docs.select(F.col(text).alias("text")).where("length(text) > 0")
-    patterns = filled.groupBy(_pattern("text").alias("pattern")).count().collect()  # at most 3 ** heuristics rows
+    patterns = filled.groupBy(_pattern("text").alias("pattern")).count().collect()  # one row per pattern that occurs
     if not patterns:
-        return docs.withColumns({"quality": F.lit(0.0), "keep": F.lit(False)})
+        return docs.withColumns({"quality": F.lit(0.0), "toxicity": F.lit(0.0), "keep": F.lit(False)})
     codes, counts = np.array([p["pattern"] for p in patterns]), np.array([p["count"] for p in patterns], float)
-    labels = fit_labels(codes[:, None] // 3 ** np.arange(len(HEURISTICS)) % 3, counts)
+    cast = codes[:, None] // 3 ** np.arange(len(HEURISTICS)) % 3
+    judged = slice(0, _TOXIC), slice(_TOXIC, None)
+    labels = [fit_labels(cast[:, part], counts) for part in judged]
 
     part = min(1.0, SAMPLE_TEXTS / counts.sum())
     chosen = filled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < max(1, round(part * 1_000_000))).limit(2 * SAMPLE_TEXTS)
     sample = chosen.select(_features("text").alias("x")).toArrow()["x"]
     x = np.frombuffer(b"".join(sample.to_pylist()), np.float32).reshape(len(sample), -1)
     if len(x):
-        weights, bias = fit_scorer(x[:, len(HEURISTICS) :], labels.good(x[:, : len(HEURISTICS)].astype(int)))
+        cast = x[:, : len(HEURISTICS)].astype(int)
+        scorers = [fit_scorer(x[:, len(HEURISTICS) :], model.good(cast[:, part])) for model, part in zip(labels, judged)]
     else:
-        weights, bias = np.zeros(_FEATURES), 0.0
+        scorers = [(np.zeros(_FEATURES), 0.0)] * 2
 
-    @F.arrow_udf(T.DoubleType())
+    @F.arrow_udf("quality double, toxicity double")
     def score(column: pa.Array) -> pa.Array:
-        found = []
+        found = [np.zeros((2, 0))]
         for _, texts in slices(column):
-            gain = np.zeros(len(texts.data) + 1)
-            np.cumsum(weights[_trigrams(texts.data)], out=gain[1 : max(1, len(texts.data) - 1)])
+            trigrams, bins, good = _trigrams(texts.data), _bins(measures(texts)), []
             a, b = texts.offsets[:-1], np.maximum(texts.offsets[1:] - 2, texts.offsets[:-1])
-            z = (gain[b] - gain[a]) / np.maximum(b - a, 1) + weights[_bins(measures(texts))].sum(axis=1) + bias
-            found.append(np.where(np.diff(texts.offsets) > 0, 1 / (1 + np.exp(-np.clip(z, -30, 30))), 0.0))
-        return pa.array(np.concatenate(found) if found else np.zeros(0))
+            for weights, bias in scorers:
+                gain = np.zeros(len(texts.data) + 1)
+                np.cumsum(weights[trigrams], out=gain[1 : max(1, len(texts.data) - 1)])
+                z = (gain[b] - gain[a]) / np.maximum(b - a, 1) + weights[bins].sum(axis=1) + bias
+                good.append(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+            found.append(np.where(np.diff(texts.offsets) > 0, [good[0], 1 - good[1]], 0.0))
+        return pa.StructArray.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], names=["quality", "toxicity"])
 
     q = fresh_name(docs, "scored")
     scored = docs.withColumn(q, score(F.col(text)))
-    return scored.withColumns({"quality": F.col(q), "keep": F.col(q) > KEEP_ABOVE}).drop(q)
+    quality, toxicity = F.col(q)["quality"], F.col(q)["toxicity"]
+    keep = (quality > KEEP_ABOVE) & (toxicity <= MAX_TOXICITY)
+    return scored.withColumns({"quality": quality, "toxicity": toxicity, "keep": keep}).drop(q)

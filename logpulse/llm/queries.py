@@ -72,8 +72,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its quality and whether to keep it."""
-    return quality_model.classify(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "quality", "keep")
+    """Every document with its quality, its toxicity and whether to keep it."""
+    return quality_model.classify(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "quality", "toxicity", "keep")
 
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
