@@ -210,6 +210,14 @@ def fit_scorer(x: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
     return weights, bias - float(mean @ weights)
 
 
+def training_texts(filled: DataFrame, distinct: int) -> DataFrame:
+    """About :data:`SAMPLE_TEXTS` of the ``distinct`` different texts, each once: those with the smallest hashes."""
+    part = min(1.0, SAMPLE_TEXTS / max(1, distinct))
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000_000))
+    drawn = filled.select("text", place.alias("place")).where(F.col("place") < max(1, round(part * 1_000_000_000))).distinct()
+    return drawn.orderBy("place", "text").limit(2 * SAMPLE_TEXTS).select("text")
+
+
 def classify(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``quality`` and ``toxicity`` (0 to 1) and ``keep`` to every row.
 
@@ -218,7 +226,11 @@ def classify(docs: DataFrame, text: str = "text") -> DataFrame:
     an empty result.
     """
     filled = docs.select(F.col(text).alias("text")).where("length(text) > 0")
-    patterns = filled.groupBy(_pattern("text").alias("pattern")).count().collect()  # one row per pattern that occurs
+    patterns = (  # one row per pattern that occurs
+        filled.groupBy(_pattern("text").alias("pattern"))
+        .agg(F.count("*").alias("count"), F.approx_count_distinct("text").alias("distinct"))
+        .collect()
+    )
     if not patterns:
         return docs.withColumns({"quality": F.lit(0.0), "toxicity": F.lit(0.0), "keep": F.lit(False)})
     codes, counts = np.array([p["pattern"] for p in patterns]), np.array([p["count"] for p in patterns], float)
@@ -226,8 +238,7 @@ def classify(docs: DataFrame, text: str = "text") -> DataFrame:
     judged = slice(0, _TOXIC), slice(_TOXIC, None)
     labels = [fit_labels(cast[:, part], counts) for part in judged]
 
-    part = min(1.0, SAMPLE_TEXTS / counts.sum())
-    chosen = filled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < max(1, round(part * 1_000_000))).limit(2 * SAMPLE_TEXTS)
+    chosen = training_texts(filled, sum(p["distinct"] for p in patterns))
     sample = chosen.select(_features("text").alias("x")).toArrow()["x"]
     x = np.frombuffer(b"".join(sample.to_pylist()), np.float32).reshape(len(sample), -1)
     if len(x):
