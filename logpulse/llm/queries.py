@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.llm import (
+    balanced_shards,
+    collocations,
     decontaminate,
     host_rules,
     license_digests,
@@ -98,3 +100,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in one of 24 shards of nearly equal size; copies of a text stand together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("copies")
+    )
+    placed = balanced_shards.into_shards(docs, 24, size="size", group="copies")
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
