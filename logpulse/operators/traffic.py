@@ -6,7 +6,7 @@ Every operator groups by the keys, so one call serves any number of sites.
 
 Scale notes: all rollups aggregate with map-side partial aggregation, so a hot
 site (a third of all rows) costs no more than any other at the shuffle. The
-"last 60 seconds" views join each row to its key's anchor time; the anchor
+list of the last 60 seconds joins each row to its key's anchor time; the anchor
 table has one row per key and is broadcast only after its size is checked.
 Per-second summaries are computed from the sparse per-second rollup with
 closed forms for idle seconds, so only the jobs that return dense series
@@ -24,6 +24,7 @@ from logpulse import config as C
 from logpulse.functions import estimates as E
 from logpulse.functions import status as S
 from logpulse.functions import timecols as T
+from logpulse.operators.ranking import first_rows
 from logpulse.operators.timeseries import fill_gaps
 from logpulse.session import small_side
 
@@ -188,8 +189,11 @@ def status_summary(requests: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame
 def recent_requests(requests: DataFrame, keys: Sequence[str] = KEYS, window_s: int = C.SNAPSHOT_WINDOW_S) -> DataFrame:
     """Timed rows within ``window_s`` seconds before their key's latest time, both ends included.
 
-    Adds ``anchor`` (the key's latest ``ts``).
+    Adds ``anchor`` (the key's latest ``ts``). A table without a time column
+    gives the last ``window_s`` rows of each key by arrival instead.
     """
+    if "ts" not in requests.columns:
+        return last_n_by_arrival(requests, window_s, keys, "_rank").drop("_rank")
     t = timed(requests)
     anchors = t.groupBy(*keys).agg(F.max("ts").alias("anchor"))
     j = t.join(small_side(anchors), list(keys))
@@ -197,75 +201,126 @@ def recent_requests(requests: DataFrame, keys: Sequence[str] = KEYS, window_s: i
     return j.where(F.unix_micros("ts") >= lo)
 
 
-def current_metrics(requests: DataFrame, keys: Sequence[str] = KEYS, window_s: int = C.SNAPSHOT_WINDOW_S) -> DataFrame:
-    """The dashboard's current numbers per key.
+def available_metrics(requests: DataFrame, keys: Sequence[str] = KEYS, window_s: int = C.SNAPSHOT_WINDOW_S) -> DataFrame:
+    """The dashboard's current rates for a table that may lack its time, size or status column.
 
-    Over the last ``window_s`` seconds before the key's latest request:
-    requests and bytes per second (divided by ``window_s``), errors, error
-    share and alert (strictly above 5 %); ``total_requests`` counts every row
-    of the key, untimed ones too; CPU from the recent rate, memory from the
-    total. Keys without timed rows give no row.
+    What needs a missing column is 0. ``log_columns`` names the columns that the
+    log view can show.
     """
     recent = recent_requests(requests, keys, window_s).groupBy(*keys).agg(
-        F.first("anchor").alias("anchor"),
         F.count(F.lit(1)).alias("recent_requests"),
-        F.sum("bytes").alias("_bytes"),
-        F.count_if(S.is_error("status")).alias("errors"),
+        F.coalesce(F.sum("bytes" if "bytes" in requests.columns else F.lit(0)), F.lit(0)).alias("_bytes"),
+        F.count_if(S.is_error("status") if "status" in requests.columns else F.lit(False)).alias("errors"),
     )
-    totals = requests.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_requests"))
-    j = recent.join(totals, list(keys))
-    rps = F.col("recent_requests") / float(window_s)
-    err_pct = 100.0 * F.col("errors") / F.col("recent_requests")
-    return j.select(
+    return recent.select(
         *keys,
-        "anchor",
         "recent_requests",
-        rps.alias("requests_per_s"),
+        (F.col("recent_requests") / float(window_s)).alias("requests_per_s"),
         (F.col("_bytes") / float(window_s)).alias("bytes_per_s"),
         "errors",
-        err_pct.alias("error_pct"),
-        (err_pct > C.ERROR_ALERT_PCT).alias("error_alert"),
-        "total_requests",
-        E.estimate_cpu(F.col("recent_requests"), window_s).alias("cpu_est"),
-        E.estimate_memory(F.col("total_requests")).alias("mem_est"),
+        (100.0 * F.col("errors") / F.col("recent_requests")).alias("error_pct"),
+        F.array(*[F.lit(name) for name in log_columns(requests)]).cast("array<string>").alias("log_columns"),
     )
 
 
-def dashboard_snapshot(requests: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+def dashboard_numbers(requests: DataFrame, keys: Sequence[str] = KEYS, window_s: int = C.SNAPSHOT_WINDOW_S) -> DataFrame:
+    """All numbers of the dashboard per key, from one pass over the requests.
+
+    The requests are counted per key and time first. Of those counts the latest
+    time, the sums over the last ``window_s`` seconds before it, the per-second
+    extremes and the totals (untimed rows included) are taken together. Keys
+    without timed rows give no row.
+    """
+    by_time = requests.groupBy(*keys, "ts").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"), F.count_if(S.is_error("status")).alias("errors")
+    )
+    anchored = by_time.withColumn("anchor", F.max("ts").over(Window.partitionBy(*keys))).where("anchor is not null")
+    recent = F.unix_micros("ts") >= F.unix_micros("anchor") - F.lit(window_s * 1_000_000)
+    counts = ("requests", "bytes", "errors")
+    seconds = anchored.groupBy(*keys, "anchor", F.floor(F.unix_micros("ts") / 1_000_000).alias("_s")).agg(
+        *[F.sum(c).alias(c) for c in counts], *[F.sum(F.when(recent, F.col(c))).alias(f"recent_{c}") for c in counts]
+    )
+    is_timed = F.col("_s").isNotNull()
+    return seconds.groupBy(*keys, "anchor").agg(
+        *[F.sum(f"recent_{c}").alias(f"recent_{c}") for c in counts],
+        F.sum("requests").alias("total_requests"),
+        F.sum("errors").alias("total_errors"),
+        F.sum(F.when(is_timed, F.col("requests"))).alias("timed_requests"),
+        F.sum(F.when(is_timed, F.col("bytes"))).alias("timed_bytes"),
+        (F.max("_s") - F.min("_s") + 1).alias("span_s"),
+        F.count("_s").alias("active_s"),
+        F.max_by("requests", "_s").alias("last_requests"),
+        F.max(F.when(is_timed, F.col("requests"))).alias("peak_requests"),
+        F.max(F.when(is_timed, F.col("bytes"))).alias("peak_bytes"),
+    )
+
+
+def _current(window_s: int) -> dict[str, Column]:
+    err_pct = 100.0 * F.col("recent_errors") / F.col("recent_requests")
+    return {
+        "requests_per_s": F.col("recent_requests") / float(window_s),
+        "bytes_per_s": F.col("recent_bytes") / float(window_s),
+        "error_pct": err_pct,
+        "error_alert": err_pct > C.ERROR_ALERT_PCT,
+        "cpu_est": E.estimate_cpu(F.col("recent_requests"), window_s),
+        "mem_est": E.estimate_memory(F.col("total_requests")),
+    }
+
+
+def current_metrics(requests: DataFrame, keys: Sequence[str] = KEYS, window_s: int = C.SNAPSHOT_WINDOW_S) -> DataFrame:
+    """The dashboard's current numbers per key.
+
+    Over the last ``window_s`` seconds before the key's latest request:
+    requests and bytes per second (divided by ``window_s``), errors, error
+    share and alert (strictly above 5 %); ``total_requests`` counts every row
+    of the key, untimed ones too; CPU from the recent rate, memory from the
+    total. Keys without timed rows give no row.
+    """
+    numbers = dashboard_numbers(requests, keys, window_s).withColumn("errors", F.col("recent_errors"))
+    numbers = numbers.withColumns(_current(window_s))
+    return numbers.select(
+        *keys, "anchor", "recent_requests", "requests_per_s", "bytes_per_s", "errors", "error_pct", "error_alert", "total_requests", "cpu_est", "mem_est"
+    )
+
+
+def dashboard_snapshot(requests: DataFrame, keys: Sequence[str] = KEYS, window_s: int = C.SNAPSHOT_WINDOW_S) -> DataFrame:
     """The whole dashboard in one row per key: current numbers, rates, status mix, utilisation."""
-    cur = current_metrics(requests, keys)
-    sec = second_summary(requests, keys).withColumnRenamed("total_requests", "_timed")
-    mix = requests.groupBy(*keys).agg(F.count_if(~S.is_error("status")).alias("_non_error"))
-    j = cur.join(sec, list(keys)).join(mix, list(keys))
-    return j.select(
+    numbers = dashboard_numbers(requests, keys, window_s)
+    idle = F.col("span_s") > F.col("active_s")
+    peak_bytes = F.when(idle, F.greatest("peak_bytes", F.lit(0))).otherwise(F.col("peak_bytes"))
+    now = _current(window_s)
+    return numbers.select(
         *keys,
-        "requests_per_s",
-        "bytes_per_s",
-        "error_pct",
-        "error_alert",
+        *[now[name].alias(name) for name in ("requests_per_s", "bytes_per_s", "error_pct", "error_alert")],
         F.col("total_requests").alias("total"),
         F.col("last_requests").alias("last_rps"),
-        (F.col("_timed") / F.col("span_s")).alias("mean_rps"),
+        (F.col("timed_requests") / F.col("span_s")).alias("mean_rps"),
         F.col("peak_requests").alias("peak_rps"),
-        (F.col("total_bytes") / 1024.0 / F.col("span_s")).alias("mean_kbps"),
-        (F.col("peak_bytes") / 1024.0).alias("peak_kbps"),
-        (100.0 * F.col("_non_error") / F.col("total_requests")).alias("non_error_pct"),
-        "cpu_est",
-        "mem_est",
+        (F.col("timed_bytes") / 1024.0 / F.col("span_s")).alias("mean_kbps"),
+        (peak_bytes / 1024.0).alias("peak_kbps"),
+        (100.0 * (F.col("total_requests") - F.col("total_errors")) / F.col("total_requests")).alias("non_error_pct"),
+        now["cpu_est"].alias("cpu_est"),
+        now["mem_est"].alias("mem_est"),
     )
 
 
+LOG_COLUMNS = ("timestamp", "request_src", "method", "dest_path", "status", "bytes")
+
+
+def log_columns(requests: DataFrame) -> list[str]:
+    """The log view's columns that ``requests`` can fill."""
+    return [name for name in LOG_COLUMNS if ("ts" if name == "timestamp" else name) in requests.columns]
+
+
 def log_table(requests: DataFrame) -> DataFrame:
-    """The log view's rows: the log's own wall-clock time as 'yyyy-MM-dd HH:mm:ss' plus the main fields."""
-    return requests.select(
-        "request_id",
-        T.local_wall_clock("ts", "utc_offset_s").alias("timestamp"),
-        "request_src",
-        "method",
-        "dest_path",
-        "status",
-        "bytes",
-    )
+    """The log view's rows: the log's own wall-clock time as 'yyyy-MM-dd HH:mm:ss' plus the main fields.
+
+    Columns that ``requests`` lacks are left out.
+    """
+    shown = {name: F.col(name) for name in log_columns(requests)}
+    if "timestamp" in shown:
+        shown["timestamp"] = T.local_wall_clock("ts", "utc_offset_s")
+    return requests.select("request_id", *[column.alias(name) for name, column in shown.items()])
 
 
 def log_summary(requests: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -277,21 +332,13 @@ def log_summary(requests: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     )
 
 
-def last_n_by_arrival(requests: DataFrame, n: int, keys: Sequence[str] = KEYS, order: str = "request_id", rank_col: str = "arrival_rank") -> DataFrame:
-    """The ``n`` newest rows per key by arrival order; rank 1 is the newest.
+def last_n_by_arrival(requests: DataFrame, n: int, keys: Sequence[str] = KEYS, rank_col: str = "arrival_rank") -> DataFrame:
+    """The ``n`` newest rows per key by arrival; rank 1 is the newest.
 
-    A ``row_number() <= n`` filter, which Spark plans as a per-partition group
-    limit before the shuffle, so at most ``n`` rows per key and input
-    partition ever move, however hot the key. Spark infers that limit only
-    for ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, so the
-    threshold is raised to ``n`` when it is lower.
+    Requests arrive in upload batches; within a batch the record id gives the
+    order. Ids alone would not do, as each node counts its own.
     """
-    spark = requests.sparkSession
-    conf = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if int(spark.conf.get(conf, "1000")) < n:
-        spark.conf.set(conf, str(n))
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return requests.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+    return first_rows(requests, keys, [F.desc("batch_id"), F.desc("request_id")], n, rank_col)
 
 
 def tail_line(ts="ts", offset="utc_offset_s") -> Column:

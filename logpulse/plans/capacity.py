@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 
 from logpulse import config as C
 from logpulse.functions import timecols as T
+from logpulse.operators import accuracy
 from logpulse.operators import buckets as B
 from logpulse.operators import forecast as FC
 from logpulse.operators import parse as P
@@ -135,11 +136,20 @@ def recommend_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ rolling recommendations
 
 
+def _numbered_minutes(points: DataFrame) -> DataFrame:
+    """The dense series with each minute's place ``pos`` in it, from 1."""
+    latest = latest_metric_points(points).withColumn("ts", T.minute_of("ts"))
+    return fill_gaps(latest, ["series_id"], "ts", 60, ["request_count", "bytes"], position="pos")
+
+
 def timeline(points: DataFrame) -> DataFrame:
     """Per series and minute of the dense series: the recommendation from the trailing hour."""
-    latest = latest_metric_points(points).withColumn("ts", T.minute_of("ts"))
-    dense = fill_gaps(latest, ["series_id"], "ts", 60, ["request_count", "bytes"], position="pos")
-    return FC.rolling_recommendations(dense, ["series_id"], time_col="ts", pos_col="pos", value="request_count")
+    return FC.rolling_recommendations(_numbered_minutes(points), ["series_id"], time_col="ts", pos_col="pos", value="request_count")
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and step ahead, the errors of the rolling forecasts and of two naive ones."""
+    return accuracy.forecast_accuracy(_numbered_minutes(_points(spark, data_dir)))
 
 
 def scaling_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,14 @@ def current_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.current_metrics(_requests(spark, data_dir))
 
 
+def partial_log_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the current numbers that remain when a log source delivers no time, size or status."""
+    requests = _requests(spark, data_dir)
+    layouts = {"no_time": ("timestamp", "ts", "utc_offset_s"), "no_bytes": ("bytes",), "no_status": ("status",)}
+    found = [TR.available_metrics(requests.drop(*missing)).select(F.lit(name).alias("layout"), "*") for name, missing in layouts.items()]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
 def format_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, the current bandwidth as a B/s, KB/s or MB/s label."""
     cur = TR.current_metrics(_requests(spark, data_dir))

@@ -2,8 +2,9 @@
 
 Every output of epoch ``n`` goes to ``<root>/<name>/epoch=<n>`` and is written
 with overwrite, so a micro-batch replayed after a failure replaces its own
-earlier attempt and nothing is counted twice. State is read from the newest
-epoch before the current one, so a half-written future epoch is never seen.
+earlier attempt and nothing is counted twice. A job that carries state writes
+it in every epoch and reads only the folder of the epoch before, so a
+micro-batch opens the same number of files however long the stream has run.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ class EpochTables:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether the table, or the folder ``<table>/epoch=<n>``, has been written."""
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.folder(name))
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,8 +40,8 @@ class EpochTables:
         df = self.spark.read.schema(full).parquet(self.folder(name))
         return df if before is None else df.where(F.col("epoch") < before)
 
-    def latest(self, name: str, schema: StructType, before: int) -> DataFrame:
-        """The rows of the newest epoch before ``before`` (empty if none)."""
-        df = self.read(name, schema, before)
-        top = df.agg(F.max("epoch").alias("_e"))
-        return df.join(top, F.col("epoch") == F.col("_e")).drop("_e")
+    def read_epoch(self, name: str, schema: StructType, epoch: int | None) -> DataFrame:
+        """The rows written in one epoch; none if it wrote nothing."""
+        if epoch is None or not self.exists(f"{name}/epoch={int(epoch)}"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.folder(name)}/epoch={int(epoch)}")

@@ -2,8 +2,9 @@
 
 Reports arrive grouped by the minute they were received; a report is late,
 and dropped, when its minute is older than (the latest minute reported in
-earlier receive-minutes) minus the delay. Kept reports are appended per
-micro-batch; the dense per-minute series is built from them on read.
+earlier receive-minutes) minus the delay. A receive-minute may be spread over
+several triggers. Kept reports are appended per micro-batch; the dense
+per-minute series is built from them on read.
 """
 
 from __future__ import annotations
@@ -11,16 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType, TimestampType
 
 from logpulse import config as C
 from logpulse import schemas
 from logpulse.functions import timecols as T
 from logpulse.operators.timeseries import dense_metric_series
 from logpulse.streaming.epochs import EpochTables
-from logpulse.streaming.watermark import batch_watermarks, flag_late
-
-STATE = StructType([StructField("max_ts", TimestampType())])
+from logpulse.streaming.watermark import LATEST, Latest, advance, batch_maxima, flag_late
 
 
 class MetricPointCollector:
@@ -34,14 +32,11 @@ class MetricPointCollector:
     def process(self, batch: DataFrame, epoch: int) -> None:
         df = batch.withColumn("_recv", T.bucket_epoch("reported_at", 60)).persist()
         try:
-            prev = self.tables.latest("state", STATE, before=epoch).collect()
-            prior = prev[0]["max_ts"] if prev else None
-            marks = batch_watermarks(df, prior, batch_col="_recv", delay_s=self.delay_s)
+            latest = self.tables.read_epoch("state", LATEST, epoch - 1).first() or ()
+            marks, latest = advance(Latest(*latest), batch_maxima(df, "_recv"), self.delay_s)
             kept = flag_late(df, marks, batch_col="_recv").where(~F.col("late") & ~F.col("untimed"))
             self.tables.write(kept.select(*schemas.METRIC_POINT_REPORT.fieldNames()), "kept", epoch)
-            top = df.agg(F.max("ts").alias("m")).collect()[0]["m"]
-            new_max = max(x for x in (prior, top) if x is not None) if (prior or top) else None
-            self.tables.write(self.spark.createDataFrame([(new_max,)], STATE), "state", epoch)
+            self.tables.write(self.spark.createDataFrame([latest], LATEST), "state", epoch)
         finally:
             df.unpersist()
 

@@ -4,23 +4,26 @@ One ``foreachBatch`` job over the request stream. For each micro-batch it
 
 1. computes the watermark of every upload batch it holds and drops late and
    untimed rows (:mod:`logpulse.streaming.watermark`);
-2. appends the per-site, per-minute partial counts of the kept rows;
+2. adds the counts of the kept rows to the open site minutes, which it carries
+   from one micro-batch to the next;
 3. writes one audit row per upload batch (rows, untimed, late, watermark);
 4. closes the minutes the watermark has passed: their counts are final, so
-   error alerts are raised for them and the scaling policy advances over them
-   with its per-site state (last 59 counts, last minute, last scale-out).
+   they are stored for good, error alerts are raised for them and the scaling
+   policy advances over them with its per-site state (last 59 counts, last
+   minute, last scale-out).
 
 All outputs are epoch tables (:mod:`logpulse.streaming.epochs`) below
 ``out_dir``; with the query's checkpoint this makes every micro-batch
 exactly-once across stops and restarts. :meth:`RequestMonitor.flush` closes
-the remaining open minutes once the stream is drained.
+the remaining open minutes once the stream is drained. The rows that came too
+late are made up for by :meth:`RequestMonitor.restate`.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -39,9 +42,9 @@ from logpulse.functions import status as S
 from logpulse.functions import timecols as T
 from logpulse.operators import forecast as FC
 from logpulse.operators import scaling as pol
-from logpulse.session import BROADCAST_ROW_LIMIT, spread_by
+from logpulse.session import small_side, spread_by
 from logpulse.streaming.epochs import EpochTables
-from logpulse.streaming.watermark import batch_watermarks, flag_late
+from logpulse.streaming.watermark import LATEST, Latest, advance, batch_maxima, flag_late
 
 MINUTES = StructType(
     [
@@ -63,14 +66,9 @@ AUDIT = StructType(
         StructField("max_lateness_s", LongType()),
     ]
 )
-STATE = StructType([StructField("max_ts", TimestampType()), StructField("closed_until", TimestampType())])
-MARKS = StructType(
-    [
-        StructField("batch_id", LongType()),
-        StructField("batch_max", TimestampType()),
-        StructField("watermark", TimestampType()),
-    ]
-)
+COUNTS = ("requests", "bytes", "client_4xx", "server_5xx")
+STATE = StructType([*LATEST.fields, StructField("closed_us", LongType()), StructField("policy_epoch", LongType())])
+RESTATED = StructType([*MINUTES.fields, *(StructField(f"live_{name}", LongType()) for name in COUNTS)])
 ALERTS = StructType(
     [
         StructField("site_id", StringType()),
@@ -104,6 +102,20 @@ POLICY = StructType(
 FLUSH_EPOCH = 1 << 62
 
 
+def site_minutes(requests: DataFrame) -> DataFrame:
+    """Requests, bytes, 4xx and 5xx per site and UTC minute."""
+    return requests.groupBy("site_id", T.minute_of("ts").alias("minute")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"),
+        F.count_if(S.is_client_error("status")).alias("client_4xx"),
+        F.count_if(S.is_server_error("status")).alias("server_5xx"),
+    )
+
+
+def _added_up(minutes: DataFrame) -> DataFrame:
+    return minutes.groupBy("site_id", "minute").agg(*[F.sum(c).alias(c) for c in COUNTS])
+
+
 class RequestMonitor:
     """``foreachBatch`` handler of the request stream; see the module docstring."""
 
@@ -129,37 +141,36 @@ class RequestMonitor:
             raise ValueError("scaling needs the sites table for the last known scale-outs")
         if scaling:
             self._seed = sites.select("site_id", F.col("last_scale_at").alias("seed_scale"))
-            self._sites_small = self._seed.count() <= BROADCAST_ROW_LIMIT
 
     # ------------------------------------------------------------------ batch
     def process(self, batch: DataFrame, epoch: int) -> None:
         df = batch.persist()
         try:
-            prev = self.tables.latest("state", STATE, before=epoch).collect()
-            prior_max = prev[0]["max_ts"] if prev else None
-            prev_closed = prev[0]["closed_until"] if prev else None
-            # One small row per upload batch in this micro-batch: collected once,
-            # then broadcast back (its size is the number of upload batches read).
-            marks = batch_watermarks(df, prior_max, delay_s=self.delay_s).collect()
-            marks_df = F.broadcast(self.spark.createDataFrame(marks, MARKS))
-            flagged = flag_late(df, marks_df, broadcast_marks=False)
+            before = self._state(epoch - 1)
+            marks, latest = advance(Latest(*before[:3]), batch_maxima(df), self.delay_s)
+            flagged = flag_late(df, marks)
             self.tables.write(self._audit(flagged), "audit", epoch)
             kept = flagged.where(~F.col("untimed") & ~F.col("late"))
-            self.tables.write(self._minutes(kept), "minutes", epoch)
-            tops = [m["batch_max"] for m in marks if m["batch_max"] is not None]
-            candidates = [x for x in [prior_max] + tops if x is not None]
-            new_max = max(candidates) if candidates else None
-            closed = None
-            if new_max is not None:
-                wm_s = int(pd.Timestamp(new_max).timestamp()) - self.delay_s
-                closed = pd.Timestamp(wm_s // 60 * 60, unit="s").to_pydatetime()
-            state = self.spark.createDataFrame([(new_max, closed)], STATE)
-            self.tables.write(state, "state", epoch)
-            if closed is not None and (prev_closed is None or closed > prev_closed):
-                self._close(prev_closed, closed, epoch)
+            counts = _added_up(self.tables.read_epoch("open", MINUTES, epoch - 1).unionByName(site_minutes(kept))).persist()
+            try:
+                closed_us = None if latest.overall_us is None else (latest.overall_us - self.delay_s * 1_000_000) // 60_000_000 * 60_000_000
+                is_closed = F.coalesce(F.unix_micros("minute") < F.lit(closed_us).cast("long"), F.lit(False))
+                self.tables.write(counts.where(is_closed), "minutes", epoch)
+                self.tables.write(counts.where(~is_closed), "open", epoch)
+                judged = closed_us != before.closed_us and self._judge(counts.where(is_closed), before.policy_epoch, epoch)
+            finally:
+                counts.unpersist()
+            state = (*latest, closed_us, epoch if judged else before.policy_epoch)
+            self.tables.write(self.spark.createDataFrame([state], STATE), "state", epoch)
         finally:
             df.unpersist()
 
+    def _state(self, epoch: int | None) -> Row:
+        return self.tables.read_epoch("state", STATE, epoch).first() or Row(*STATE.fieldNames())(*[None] * len(STATE))
+
+    def _last_epoch(self) -> int | None:
+        return self.tables.read("state", STATE).agg(F.max("epoch")).first()[0]
+
     def _audit(self, flagged: DataFrame) -> DataFrame:
         behind = (F.unix_micros("watermark") - F.unix_micros("ts")) / 1_000_000
         return flagged.groupBy("batch_id").agg(
@@ -170,39 +181,20 @@ class RequestMonitor:
             F.max(F.when(F.col("late"), F.floor(behind))).cast("long").alias("max_lateness_s"),
         )
 
-    def _minutes(self, kept: DataFrame) -> DataFrame:
-        return kept.groupBy("site_id", T.minute_of("ts").alias("minute")).agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.sum("bytes").alias("bytes"),
-            F.count_if(S.is_client_error("status")).alias("client_4xx"),
-            F.count_if(S.is_server_error("status")).alias("server_5xx"),
-        )
-
-    def _closed_counts(self, lo, hi) -> DataFrame:
-        m = self.tables.read("minutes", MINUTES)
-        if lo is not None:
-            m = m.where(F.col("minute") >= F.lit(lo))
-        if hi is not None:
-            m = m.where(F.col("minute") < F.lit(hi))
-        return m.groupBy("site_id", "minute").agg(
-            *[F.sum(c).alias(c) for c in ("requests", "bytes", "client_4xx", "server_5xx")]
-        )
-
-    def _close(self, lo, hi, epoch: int) -> None:
-        counts = self._closed_counts(lo, hi).persist()
-        try:
-            if self.alerts_on:
-                errors = F.col("client_4xx") + F.col("server_5xx")
-                pct = 100.0 * errors / F.col("requests")
-                alerts = counts.select("site_id", "minute", "requests", errors.alias("errors"), pct.alias("error_pct"))
-                self.tables.write(alerts.where(F.col("error_pct") > self.alert_pct), "alerts", epoch)
-            if self.scaling_on:
-                self._advance_scaling(counts, epoch)
-        finally:
-            counts.unpersist()
+    def _judge(self, counts: DataFrame, policy_epoch: int | None, epoch: int) -> bool:
+        """Alerts and recommendations for minutes that are complete; whether there were any to recommend for."""
+        if self.alerts_on:
+            errors = F.col("client_4xx") + F.col("server_5xx")
+            pct = 100.0 * errors / F.col("requests")
+            alerts = counts.select("site_id", "minute", "requests", errors.alias("errors"), pct.alias("error_pct"))
+            self.tables.write(alerts.where(F.col("error_pct") > self.alert_pct), "alerts", epoch)
+        if self.scaling_on and not counts.isEmpty():
+            self._advance_scaling(counts, policy_epoch, epoch)
+            return True
+        return False
 
     # ------------------------------------------------------------------ scaling
-    def _advance_scaling(self, counts: DataFrame, epoch: int) -> None:
+    def _advance_scaling(self, counts: DataFrame, policy_epoch: int | None, epoch: int) -> None:
         """Recommend every newly closed minute per site and carry the policy state forward.
 
         A site's rows are its newly closed occupied minutes plus its state (the
@@ -212,10 +204,8 @@ class RequestMonitor:
         fits the trailing windows and folds the cooldown; idle minutes after the
         last occupied closed minute wait for the next close.
         """
-        prev = self.tables.latest("policy", POLICY, before=epoch).drop("epoch")
-        state = self._seed.join(prev, "site_id", "left")
-        if self._sites_small:
-            state = F.broadcast(state)
+        prev = self.tables.read_epoch("policy", POLICY, policy_epoch)
+        state = small_side(self._seed.join(prev, "site_id", "full"))
         rows = counts.select("site_id", T.epoch_s("minute").alias("_t"), F.col("requests").alias("request_count")).join(
             state, "site_id", "left"
         )
@@ -289,11 +279,30 @@ class RequestMonitor:
         return w.start()
 
     def flush(self) -> None:
-        """Close every minute still open (the stream is drained); replaces any earlier flush."""
-        prev = self.tables.latest("state", STATE, before=FLUSH_EPOCH).collect()
-        if not prev:
-            return
-        self._close(prev[0]["closed_until"], None, FLUSH_EPOCH)
+        """Judge every minute still open (the stream is drained); replaces any earlier flush."""
+        last = self._last_epoch()
+        if last is not None:
+            self._judge(self.tables.read_epoch("open", MINUTES, last), self._state(last).policy_epoch, FLUSH_EPOCH)
+
+    def restate(self, complete: DataFrame, *, drained: bool = False) -> DataFrame:
+        """Correct the stored counts of the minutes that late rows belong to.
+
+        ``complete`` is the full request table, late rows included. Minutes that
+        are still open are left to the stream, unless it is ``drained``. Returns
+        the corrected minutes with the counts they had (``live_...``). What is
+        stored is the difference, so a correction is never made twice.
+        """
+        done = self.tables.read("restated", RESTATED).agg(F.max("epoch")).first()[0]
+        live = self.traffic().select("site_id", "minute", *[F.col(c).alias(f"live_{c}") for c in COUNTS])
+        full = site_minutes(complete.where("ts is not null")).join(live, ["site_id", "minute"], "left")
+        full = full.select("site_id", "minute", *COUNTS, *[F.coalesce(f"live_{c}", F.lit(0)).alias(f"live_{c}") for c in COUNTS])
+        short = full.where("requests > live_requests")
+        if not drained:
+            closed_us = self._state(self._last_epoch()).closed_us
+            short = short.where(F.unix_micros("minute") < F.lit(closed_us).cast("long"))
+        number = 0 if done is None else done + 1
+        self.tables.write(short, "restated", number)
+        return self.tables.read_epoch("restated", RESTATED, number)
 
     # ------------------------------------------------------------------ results
     def _with_flush(self, name: str, schema: StructType) -> DataFrame:
@@ -304,12 +313,17 @@ class RequestMonitor:
         return regular.unionByName(flushed.join(regular.select("site_id", "minute"), ["site_id", "minute"], "left_anti"))
 
     def traffic(self) -> DataFrame:
-        """Per site and minute: requests, bytes, 4xx and 5xx of the kept rows (open minutes included)."""
-        m = self.tables.read("minutes", MINUTES)
-        return m.groupBy("site_id", "minute").agg(*[F.sum(c).alias(c) for c in ("requests", "bytes", "client_4xx", "server_5xx")])
+        """Per site and minute: requests, bytes, 4xx and 5xx of the kept rows, open minutes and corrections included."""
+        stored = self.tables.read("minutes", MINUTES).drop("epoch")
+        still_open = self.tables.read_epoch("open", MINUTES, self._last_epoch())
+        missed = [(F.col(c) - F.col(f"live_{c}")).alias(c) for c in COUNTS]
+        restated = self.tables.read("restated", RESTATED).select("site_id", "minute", *missed)
+        return _added_up(stored.unionByName(still_open).unionByName(restated))
 
     def audit(self) -> DataFrame:
-        return self.tables.read("audit", AUDIT).drop("epoch")
+        """Per upload batch: rows, untimed and late ones, the watermark and the greatest lateness."""
+        parts = self.tables.read("audit", AUDIT).groupBy("batch_id")  # a trigger may end within an upload batch
+        return parts.agg(*[F.sum(c).alias(c) for c in ("rows", "untimed", "late")], F.max("watermark").alias("watermark"), F.max("max_lateness_s").alias("max_lateness_s"))
 
     def alerts(self) -> DataFrame:
         return self._with_flush("alerts", ALERTS)

@@ -8,6 +8,7 @@ import datetime as dt
 import itertools
 import os
 import random
+from collections import Counter
 from pathlib import Path
 
 import pandas as pd
@@ -20,7 +21,10 @@ from logpulse.operators import traffic as TR
 from logpulse.operators.timeseries import fill_gaps
 from logpulse.functions import timecols as T
 from logpulse.streaming import ingest, live, sources
-from logpulse.streaming.monitor import RequestMonitor
+from logpulse.streaming.clean_load import CleanLoad
+from logpulse.streaming.epochs import EpochTables
+from logpulse.streaming.monitor import RequestMonitor, site_minutes
+from logpulse.streaming.watermark import Latest, advance
 
 T0 = dt.datetime(2024, 3, 4, 0, 0, 0)
 
@@ -165,3 +169,71 @@ def test_load_totals_cover_every_batch_of_all_runs(spark, rows, tmp_path):
     assert len(ledger) == -(-7 // 2) + -(-(len(files) - 7) // 2)
     assert [r.rows_so_far for r in ledger] == list(itertools.accumulate(r.rows_in_batch for r in ledger))
     assert ledger[-1].rows_so_far == len(rows) == spark.read.parquet(str(tmp_path / "out" / "rows")).count()
+
+
+def test_an_upload_cut_between_triggers_changes_nothing():
+    whole = {1: 100, 2: 900_000_000, 3: None, 4: 950_000_000}
+    marks, latest = advance(Latest(), whole.items(), 600)
+    assert marks == {1: None, 2: 100 - 600_000_000, 3: 300_000_000, 4: 300_000_000}
+    first, carried = advance(Latest(), [(1, 100), (2, 5)], 600)
+    second, end = advance(carried, [(2, 900_000_000), (3, None)], 600)
+    third, end = advance(end, [(3, None), (4, 950_000_000)], 600)
+    assert first | second | third == marks and end == latest
+
+
+def test_late_rows_are_restated_once(spark, rows, tmp_path):
+    mon = run_monitor(spark, rows, tmp_path, per_trigger=4, restart_at=7, alerts=False)
+    _, kept = brute_force(rows)
+    minute = lambda r: (r[2], r[5].replace(second=0))
+    live, full = Counter(map(minute, kept)), Counter(minute(r) for r in rows if r[5])
+    complete = spark.createDataFrame(rows, schemas.COLLECTED_REQUEST)
+    early = mon.restate(complete).collect()                    # open minutes are left to the stream
+    late = mon.restate(complete, drained=True).collect()
+    got = {(r["site_id"], r["minute"]): (r["live_requests"], r["requests"]) for r in early + late}
+    assert early and got == {k: (live[k], n) for k, n in full.items() if n > live[k]}
+    counts = ["site_id", "minute", "requests", "bytes", "client_4xx", "server_5xx"]
+    want = sorted(map(tuple, site_minutes(complete.where("ts is not null")).select(*counts).collect()))
+    assert sorted(map(tuple, mon.traffic().select(*counts).collect())) == want
+    assert mon.restate(complete, drained=True).collect() == []  # a second correction changes nothing
+    assert sorted(map(tuple, mon.traffic().select(*counts).collect())) == want
+
+
+def test_a_micro_batch_reads_only_what_the_last_one_left(spark, rows, tmp_path, monkeypatch):
+    read = []
+    plain = EpochTables.read_epoch
+    monkeypatch.setattr(EpochTables, "read_epoch", lambda self, name, schema, epoch: read.append((name, epoch)) or plain(self, name, schema, epoch))
+    monkeypatch.setattr(EpochTables, "read", lambda *_, **__: pytest.fail("a micro-batch reads a whole table"))
+    mon = RequestMonitor(spark, str(tmp_path), alerts=True)
+    for epoch in range(6):
+        mon.process(spark.createDataFrame([r for r in rows if r[1] == epoch + 1] or rows[:1], schemas.COLLECTED_REQUEST), epoch)
+    assert sorted(read) == sorted((name, epoch - 1) for epoch in range(6) for name in ("open", "state"))
+
+
+def test_each_request_is_loaded_once_whatever_happens(spark, tmp_path, monkeypatch):
+    first = made_up_requests(12, seed=3)
+    again = [(r[0], r[1] + 3, *r[2:]) for r in first[::5] if r[1] < 9]  # copies that come with a later upload
+    rows = first + again
+    frame = lambda some: spark.createDataFrame(some, schemas.COLLECTED_REQUEST)
+    load = CleanLoad(spark, str(tmp_path), ids_per_range=20)
+    cuts = [(1, 2), (3, 3), (4, 8), (9, 15)]
+    for epoch, (low, high) in enumerate(cuts):
+        batch = frame([r for r in rows if low <= r[1] <= high])
+        if epoch == 2:  # the first attempt dies after the table is written, the second after the ledger
+            for lost in ("ledger", "runs"):
+                write = EpochTables.write
+                with monkeypatch.context() as m:
+                    m.setattr(EpochTables, "write", lambda s, df, name, e: write(s, df, name, e) if name != lost else 1 / 0)
+                    with pytest.raises(ZeroDivisionError):
+                        load.process(batch, epoch)
+                assert load.requests().count() == len({r[0] for r in rows if r[1] <= 3})
+            load = CleanLoad(spark, str(tmp_path), ids_per_range=20)
+        load.process(batch, epoch)
+    stored = [tuple(r) for r in load.requests().select(*schemas.COLLECTED_REQUEST.fieldNames()).collect()]
+    assert sorted(stored, key=str) == sorted({r[0]: r for r in reversed(sorted(rows, key=lambda r: r[1]))}.values(), key=str)
+    ledger = {r["batch_id"]: tuple(r)[1:] for r in load.ledger().collect()}
+    so_far = 0
+    for b in sorted({r[1] for r in rows}):
+        n, new = sum(r[1] == b for r in rows), sum(r[1] == b for r in stored)
+        so_far += n
+        assert ledger.pop(b) == (n, new, n - new, so_far)
+    assert not ledger and load.speed().first()["rows"] == len(rows)
