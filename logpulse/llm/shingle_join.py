@@ -10,12 +10,13 @@ single parts (within a band of similar sizes) finds every link. Documents with
 equal sets are one vertex from the start.
 
 Parts hold few members, so texts that share a common phrase may agree in one by
-chance. Each set therefore also has a *bit sketch* of its members' parities, whose
-Hamming distance is such a bound too; only pairs that it allows are compared in
-full. Of a group that agrees in a part, first only the pairs with its least vertex
-are looked at; most groups are then one component. In the others, the bit sketches
-of members in different components are compared inside the tasks. So a large group
-of copies never becomes all its pairs, yet no link is lost.
+chance. Each set therefore also has a *bit sketch* of its members' parities, with at
+least two bits a member, whose Hamming distance is such a bound too; only pairs that
+it allows are compared in full. Of a group that agrees in a part, first only the pairs
+with its least vertex are looked at; most groups are then one component and need no
+more. In the others, the bit sketches of members in different components are compared
+inside the tasks, a large group in tiles over many of them. So a large group of copies
+never becomes all its pairs, yet no link is lost.
 """
 
 from __future__ import annotations
@@ -35,9 +36,10 @@ from logpulse.session import small_side
 
 SHINGLE_WORDS = 5
 SIMILARITY_PCT = 80
-KEYS_PER_TASK = 1_000_000   # part keys that one task sorts
-SKETCH_WORDS = 16           # 64-bit words of a short bit sketch
-MEMBERS_PER_TASK = 200_000  # group members whose sketches one task compares
+KEYS_PER_TASK = 500_000     # part keys that one task sorts
+SKETCH_WORDS = 16           # 64-bit words of the shortest bit sketch
+TILE_WORDS = 1 << 17        # of the sketches in one side of a tile: 1 MB
+WORDS_PER_TASK = 1 << 21    # of the sketches that one task compares
 _LEVELS = 12                # hash functions tried before empty parts count as agreement
 
 _LOWER = lower_table()
@@ -67,26 +69,25 @@ def _vertex(members: np.ndarray) -> int:
     return int(mix(np.bitwise_xor.reduce(mix(members + np.uint64(1)), keepdims=True) + np.uint64(len(members)))[0].view(np.int64))
 
 
-def bit_sketch(members: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+def bit_sketch(members: np.ndarray, words: int) -> np.ndarray:
     """Parities of the members in ``64 * words`` cells; two sketches differ in no more bits than the sets do."""
     cells = np.bincount(((members >> np.uint64(5)) % np.uint64(64 * words)).astype(np.int64), minlength=64 * words)
     return np.packbits((cells & 1).astype(np.uint8), bitorder="little").view(np.int64)
 
 
-def wide_words(n: int) -> int:
-    """Words of a sketch with at least two bits for each of ``n`` members: a power of two times the short one's."""
+def sketch_words(n: int) -> int:
+    """Words of a sketch with at least two bits for each of ``n`` members: a power of two times the shortest."""
     return SKETCH_WORDS << max(0, (max(1, 2 * n) - 1).bit_length() - (64 * SKETCH_WORDS - 1).bit_length())
 
 
-_DIGEST = {"n_shingles": T.LongType(), "vertex": T.LongType(), "sketch": T.ArrayType(T.LongType()), "wide": T.ArrayType(T.LongType())}
+_DIGEST = {"n_shingles": T.LongType(), "vertex": T.LongType(), "sketch": T.ArrayType(T.LongType())}
 
 
 @F.arrow_udf(T.StructType([T.StructField(name, kind) for name, kind in _DIGEST.items()]))
 def _digest(text: pa.Array) -> pa.Array:
-    about = lambda s: (len(s), _vertex(s), bit_sketch(s), bit_sketch(s, wide_words(len(s))))
-    rows = [about(s) if len(s) else (0, None, None, None) for s in shingle_sets(text)]
-    columns = zip(*rows) if rows else ([], [], [], [])
-    kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+    rows = [(len(s), _vertex(s), bit_sketch(s, sketch_words(len(s)))) if len(s) else (0, None, None) for s in shingle_sets(text)]
+    columns = zip(*rows) if rows else ([], [], [])
+    kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
     return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=list(_DIGEST))
 
 
@@ -202,48 +203,92 @@ def _groups(table: pa.Table) -> pa.Table:
     return pa.table({"members": pa.array(list(found.values()), pa.list_(pa.int64()))})
 
 
-def _open_pairs(table: pa.Table) -> pa.Table:
-    """Pairs of a group that lie in different components and whose sizes and sketches allow a link."""
-    table = table.sort_by([("group", "ascending"), ("vertex", "ascending")]).combine_chunks()
-    group, vertices, labels, sizes = (table[k].to_numpy() for k in ("group", "vertex", "component", "n_shingles"))
-    sketches = pa.concat_arrays(table["sketch"].chunks).flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
-    cuts = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group))
-    found = [np.zeros((0, 5), np.int64)]
-    for first, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-        vertex, label, size, bits = (x[first:end] for x in (vertices, labels, sizes, sketches))
-        if (label == label[0]).all():
-            continue
-        step = max(1, (1 << 21) // (len(vertex) * SKETCH_WORDS))
-        for at in range(0, len(vertex), step):
-            i = slice(at, at + step)
-            apart = np.bitwise_count(bits[i, None] ^ bits[None]).sum(axis=2, dtype=np.int64)
-            near = (label[i, None] != label[None]) & (vertex[i, None] < vertex[None])
-            near &= apart * (100 + SIMILARITY_PCT) <= (100 - SIMILARITY_PCT) * (size[i, None] + size[None])
-            x, y = np.nonzero(near)
-            found.append(np.stack([vertex[at + x], vertex[y], label[at + x], label[y], apart[x, y]], axis=1))
-    pairs = np.unique(np.concatenate(found), axis=0)
-    return pa.table({name: pairs[:, k] for k, name in enumerate(("a", "b", "of_a", "of_b", "apart"))})
+def _allowed(apart, total_size):
+    """Whether sets that differ in at least ``apart`` members may link (numbers, arrays or columns)."""
+    return apart * (100 + SIMILARITY_PCT) <= (100 - SIMILARITY_PCT) * total_size
+
+
+_TILE = ("group", "row", "column")
+_PAIR = ("a", "b", "of_a", "of_b", "apart")
+
+
+def _open_pairs(likeliest: bool):
+    """Pairs of a tile that lie in different components and whose sizes and sketches allow a link.
+
+    With ``likeliest``, of any two components only the pair that differs least.
+    """
+
+    def thinned(pairs: np.ndarray) -> np.ndarray:
+        if likeliest and len(pairs):
+            one, other = np.minimum(pairs[:, 2], pairs[:, 3]), np.maximum(pairs[:, 2], pairs[:, 3])
+            pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0], pairs[:, 4], other, one))]
+            one, other = np.minimum(pairs[:, 2], pairs[:, 3]), np.maximum(pairs[:, 2], pairs[:, 3])
+            pairs = pairs[np.append(True, (one[1:] != one[:-1]) | (other[1:] != other[:-1]))]
+        return pairs
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(name, "ascending") for name in (*_TILE, "vertex")]).combine_chunks()
+        group, row, column, block, vertices, labels, sizes = (
+            table[name].to_numpy() for name in (*_TILE, "block", "vertex", "component", "n_shingles")
+        )
+        sketch = table["sketch"].chunk(0)
+        words, at = sketch.flatten().to_numpy().view(np.uint64), sketch.offsets.to_numpy() - sketch.offsets[0].as_py()
+        new = (group[1:] != group[:-1]) | (row[1:] != row[:-1]) | (column[1:] != column[:-1])
+        cuts = [0, *(np.flatnonzero(new) + 1).tolist(), len(group)]
+        found = np.zeros((0, len(_PAIR)), np.int64)
+        for first, end in zip(cuts[:-1], cuts[1:]):
+            own = np.arange(first, end)
+            width = int(np.diff(at[first : end + 1]).min())  # a longer sketch folds onto a shorter one
+            bits = np.stack([np.bitwise_xor.reduce(words[at[k] : at[k + 1]].reshape(-1, width)) for k in own.tolist()])
+            left, right = np.flatnonzero(block[own] == row[first]), np.flatnonzero(block[own] == column[first])
+            vertex, label, size = vertices[own], labels[own], sizes[own]
+            step = max(1, (1 << 20) // max(1, len(right) * width))
+            for k in range(0, len(left), step):
+                i = left[k : k + step]
+                near = (label[i, None] != label[right]) & ((vertex[i, None] < vertex[right]) | (row[first] != column[first]))
+                if near.any():
+                    apart = np.bitwise_count(bits[i, None] ^ bits[None, right]).sum(axis=2, dtype=np.int64)
+                    x, y = np.nonzero(near & _allowed(apart, size[i, None] + size[right]))
+                    pairs = np.stack([vertex[i[x]], vertex[right[y]], label[i[x]], label[right[y]], apart[x, y]], axis=1)
+                    found = thinned(np.concatenate([found, pairs]))
+        found = np.unique(found, axis=0)
+        return pa.table({name: found[:, k] for k, name in enumerate(_PAIR)})
+
+    return compare
+
+
+def _tiles(members: DataFrame, vertices: DataFrame, parts: DataFrame) -> DataFrame:
+    """The members of groups with several components, once for every tile they are compared in."""
+    known = vertices.select("vertex", F.size("sketch").alias("words")).join(parts, "vertex", "left")
+    labelled = members.join(known, "vertex").withColumn("component", F.coalesce("component", "vertex"))
+    several = labelled.groupBy("group").agg(F.min("component").alias("one"), F.max("component").alias("other"), F.sum("words").alias("words"))
+    several = settled(several.where("one < other").select("group", F.ceil(F.col("words") / TILE_WORDS).cast("int").alias("blocks")))
+    placed = labelled.drop("words").join(small_side(several), "group").withColumn("block", F.pmod(F.xxhash64("vertex"), "blocks").cast("int"))
+    tiled = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tiled = tiled.select("group", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "block", "vertex", "component")
+    return tiled.join(vertices.select("vertex", "n_shingles", "sketch"), "vertex")
 
 
 def _possible(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The ``pairs`` whose sizes and wide sketches allow a link.
+    """The ``pairs`` whose sizes and sketches allow a link.
 
     Sizes that do have sketches of one length, or of which one is twice as long
     and folds onto the other.
     """
-    side = lambda s: vertices.select(F.col("vertex").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("wide").alias(f"of_{s}"))
+    side = lambda s: vertices.select(F.col("vertex").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("sketch").alias(f"of_{s}"))
     length = F.least(F.size("of_a"), F.size("of_b"))
     halves = lambda x: F.zip_with(F.slice(x, F.lit(1), length), F.slice(x, length + 1, length), lambda p, q: p.bitwiseXOR(q))
     folded = lambda x: F.when(F.size(x) > length, halves(x)).otherwise(F.col(x))
     apart = F.aggregate(F.zip_with(folded("of_a"), folded("of_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     apart = F.greatest(apart, F.abs(F.col("n_a") - F.col("n_b")))
-    allowed = apart * (100 + SIMILARITY_PCT) <= (100 - SIMILARITY_PCT) * (F.col("n_a") + F.col("n_b"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(allowed).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_allowed(apart, F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
 def _links(pairs: DataFrame, docs: DataFrame, vertices: DataFrame) -> DataFrame:
     """The ``pairs`` whose whole sets are similar enough. ``docs`` has ``id`` and ``text``."""
     pairs = settled(pairs)
+    if pairs.isEmpty():
+        return pairs
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
     holders = settled(vertices.join(wanted, "vertex").select("vertex", "holder"))
     sets = (
@@ -272,30 +317,31 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     digest = settled(docs.select("id", F.xxhash64("text").alias("content"), _digest("text").alias("d")).select("id", "content", "d.*"))
     total, longest = digest.agg(F.sum("n_shingles"), F.max("n_shingles")).first()
     vertices = digest.where("vertex is not null").groupBy("vertex")
-    vertices = settled(vertices.agg(F.max(F.struct("id", "content")).alias("holder"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")))
+    vertices = settled(vertices.agg(F.max(F.struct("id", "content")).alias("holder"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
 
     keys = docs.select("text").mapInArrow(_deal_keys(-(-(total or 1) // KEYS_PER_TASK), size_bands(2 * (longest or 1))), _KEYS)
     groups = settled(keys.groupBy("bucket").applyInArrow(_groups, "members array<long>"))
     first = groups.select(F.col("members")[0].alias("a"), F.explode(F.slice("members", 2, F.size("members"))).alias("b")).distinct()
-    links = _links(_possible(first, vertices), docs, vertices)
-    parts = settled(connected_components(links))
+    parts = settled(connected_components(_links(_possible(first, vertices), docs, vertices)))
 
     # In groups of three and more, members other than the least may link to each other. The
     # likeliest pair of any two components goes first: what it joins needs no more comparison.
     members = groups.where("size(members) > 2").select(F.xxhash64("members").alias("group"), F.explode("members").alias("vertex"))
-    bucket = F.pmod("group", F.lit(1 + members.count() // MEMBERS_PER_TASK)).alias("bucket")
     for likeliest in (True, False):
-        known = vertices.join(parts, "vertex", "left").withColumn("component", F.coalesce("component", "vertex")).drop("holder", "wide")
-        pairs = members.join(known, "vertex").groupBy(bucket).applyInArrow(_open_pairs, "a long, b long, of_a long, of_b long, apart long")
+        tiles = _tiles(members, vertices, parts)
+        tasks = 1 + (tiles.agg(F.sum(F.size("sketch"))).first()[0] or 0) // WORDS_PER_TASK
+        task = F.pmod(F.xxhash64(*_TILE), F.lit(tasks)).alias("task")
+        pairs = tiles.groupBy(task).applyInArrow(_open_pairs(likeliest), "a long, b long, of_a long, of_b long, apart long")
         if likeliest:
             two = (F.least("of_a", "of_b").alias("one"), F.greatest("of_a", "of_b").alias("other"))
             pairs = pairs.groupBy(*two).agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.*")
-        more = _links(_possible(pairs.select("a", "b").distinct(), vertices), docs, vertices)
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            parts = settled(connected_components(links))
+        more = _links(pairs.select("a", "b").distinct(), docs, vertices)
+        if more.isEmpty() and not likeliest:
+            break
+        known = parts.select(F.col("vertex").alias("a"), F.col("component").alias("b"))
+        parts = settled(connected_components(known.unionByName(more)))
 
-    whole = digest.drop("content", "sketch", "wide").join(parts, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
+    whole = digest.drop("content", "sketch").join(parts, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
     whole = settled(whole)
     names = whole.where("component is not null").groupBy("component").agg(F.min("id").alias("least"), F.count("*").alias("n"))
     names = names.where("n > 1").select("component", "least")
