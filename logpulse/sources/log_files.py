@@ -15,7 +15,7 @@ from logpulse.session import small_side, spread_rows
 _ROW_BITS = (1 << 33) - 1   # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def _drop_invalid_utf8(value: Column) -> Column:
+def drop_invalid_utf8(value: Column) -> Column:
     """Remove undecodable bytes: invalid sequences are dropped, valid text is untouched."""
     return F.when(F.is_valid_utf8(value), value).otherwise(
         F.regexp_replace(F.make_valid_utf8(value), "\ufffd", "")
@@ -55,7 +55,7 @@ def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rid"),
     )
-    lines = number_lines(raw.withColumn("value", P.strip_trailing_cr(_drop_invalid_utf8(F.col("value")))))
+    lines = number_lines(raw.withColumn("value", P.strip_trailing_cr(drop_invalid_utf8(F.col("value")))))
     return lines.select("line_id", "file_path", "line_no", "value")
 
 
