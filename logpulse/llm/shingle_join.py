@@ -284,6 +284,10 @@ def _possible(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(_allowed(apart, F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
+# Spark would run a deterministic function twice, once for the filter on its result.
+_members_once = _members.asNondeterministic()
+
+
 def _links(pairs: DataFrame, docs: DataFrame, vertices: DataFrame) -> DataFrame:
     """The ``pairs`` whose whole sets are similar enough. ``docs`` has ``id`` and ``text``."""
     pairs = settled(pairs)
@@ -293,7 +297,7 @@ def _links(pairs: DataFrame, docs: DataFrame, vertices: DataFrame) -> DataFrame:
     holders = settled(vertices.join(wanted, "vertex").select("vertex", "holder"))
     sets = (
         docs.join(small_side(holders), F.col("id").eqNullSafe(F.col("holder.id")) & (F.xxhash64("text") == F.col("holder.content")))
-        .select(F.col("vertex").alias("wanted"), _members(F.col("text")).alias("m"))
+        .select(F.col("vertex").alias("wanted"), _members_once(F.col("text")).alias("m"))
         .where("m.vertex = wanted")
         .select("m.*")
     )
