@@ -28,8 +28,9 @@ from logpulse.operators import buckets as B
 from logpulse.operators import forecast as FC
 from logpulse.operators import parse as P
 from logpulse.operators import scaling as pol
+from logpulse.operators.cooldown import with_last_scale_out
 from logpulse.operators.timeseries import dense_metric_series, fill_gaps, latest_metric_points
-from logpulse.session import prepare_session, scratch_path, spread_by
+from logpulse.session import checkpoint_root, prepare_session, scratch_path, spread_by
 from logpulse.sources import log_files, metric_docs
 from logpulse.sources.tables import load_table
 
@@ -290,8 +291,9 @@ def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _doc_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    h = metric_docs.history_counts(_decoded(spark, data_dir)).select("doc_id", "series_id", "sent_at", "history")
-    return FC.history_forecasts(h)
+    decoded = _decoded(spark, data_dir)
+    metric_docs.quarantine(decoded, scratch_path(spark, "rejected-documents"))
+    return FC.history_forecasts(metric_docs.history_counts(decoded).select("doc_id", "series_id", "sent_at", "history"))
 
 
 def forecast_api_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,6 +309,8 @@ def forecast_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaling_api_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """One recommendation per valid document, cooldown carried across each caller's calls."""
     f = _doc_forecasts(spark, data_dir).select("doc_id", "series_id", "sent_at", "z", "load", "instances")
+    checkpoint_root(spark)
+    f = with_last_scale_out(f.checkpoint(), ["series_id"], "sent_at")  # fitted once, read twice
     schema = StructType(
         [
             StructField("doc_id", LongType()),
@@ -324,7 +328,8 @@ def scaling_api_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         pdf = pdf.sort_values(["sent_at", "doc_id"]).reset_index(drop=True)
         t = FC._epoch_seconds(pdf["sent_at"])
         zs = pdf["z"].to_numpy(dtype=np.float64)
-        acts, why, _, _ = pol.fold_policy(t, zs, pdf["load"], pdf["instances"], None)
+        last = pdf["last_scale_s"].iloc[0]
+        acts, why, _, _ = pol.fold_policy(t, zs, pdf["load"], pdf["instances"], None if np.isnan(last) else last)
         return pd.DataFrame(
             {
                 "doc_id": pdf["doc_id"].astype("int64"),
@@ -338,4 +343,4 @@ def scaling_api_batch(spark: SparkSession, data_dir: str) -> DataFrame:
             }
         )
 
-    return spread_by(f, ["series_id"]).groupBy("series_id").applyInPandas(fold, schema)
+    return spread_by(f, ["series_id", "stretch"]).groupBy("series_id", "stretch").applyInPandas(fold, schema)
