@@ -3,8 +3,8 @@
 Two shapes:
 
 * **Snapshot**: one result per series from its whole history (one call of the
-  forecasting service). A grouped-map pandas function per series; the group
-  is one series' dense minutes, bounded by its time span.
+  forecasting service), fitted in stretches over many tasks (see
+  :mod:`logpulse.operators.long_fit`).
 * **Rolling**: one result per minute from the trailing 60-minute history. The
   fit is independent per minute, so each series is cut into chunks of
   ``chunk_minutes`` that carry the 59 minutes before them as context, and the
@@ -39,6 +39,7 @@ from pyspark.sql.types import (
 from logpulse import config as C
 from logpulse.operators import holt
 from logpulse.operators import scaling as pol
+from logpulse.operators.long_fit import whole_series_fit
 from logpulse.session import spread_by, spread_rows
 
 CHUNK_MINUTES = 1440
@@ -54,30 +55,25 @@ def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[StructField]:
 def series_forecasts(series: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
     """Per key: ``n``, ``forecast`` (array, empty below 10 points), ``kind``, ``history_mean``,
     ``load``, ``instances``, ``z`` and ``is_anomaly`` over the whole ordered history."""
-    keys = list(keys)
-    schema = StructType(
-        _key_fields(series, keys)
-        + [
-            StructField("n", IntegerType()),
-            StructField("forecast", ArrayType(DoubleType())),
-            StructField("kind", StringType()),
-            StructField("history_mean", DoubleType()),
-            StructField("load", DoubleType()),
-            StructField("instances", LongType()),
-            StructField("z", DoubleType()),
-            StructField("is_anomaly", BooleanType()),
-        ]
+    fit = whole_series_fit(series, keys, order, value)
+    steps = F.array(*[F.col("level") + step * F.col("trend") for step in range(1, C.HORIZON + 1)])
+    kind = F.when(F.col("n") < C.MIN_HISTORY, "empty").when(F.abs(F.col("level") + F.col("trend")) < float("inf"), "fitted").otherwise("mean")
+    means = F.array_repeat("history_mean", C.HORIZON)
+    forecast = F.when(F.col("kind") == "fitted", steps).when(F.col("kind") == "mean", means).otherwise(F.array().cast("array<double>"))
+    mean = F.aggregate("forecast", F.lit(0.0), lambda a, x: a + x) / C.HORIZON
+    z = F.when((F.col("n") > 1) & (F.col("deviation") > 0), (F.col("newest") - F.col("history_mean")) / F.col("deviation"))
+    return (
+        fit.withColumn("kind", kind)
+        .withColumn("forecast", forecast)
+        .withColumn("load", F.round(mean, C.LOAD_DECIMALS))
+        .withColumn("instances", F.greatest(F.lit(1), F.ceil(F.col("load") / C.CAPACITY_PER_INSTANCE)))
+        .withColumn("z", z)
+        .select(
+            *keys, F.col("n").cast("int").alias("n"), "forecast", "kind", "history_mean", "load", "instances", "z",
+            F.coalesce(F.col("z") > C.SPIKE_Z, F.lit(False)).alias("is_anomaly"),
+        )
     )
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        y = pdf[value].to_numpy(dtype=np.float64)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(_summarise(y))
-        return pd.DataFrame([row])
-
-    return spread_by(series.select(*keys, order, value), keys).groupBy(*keys).applyInPandas(fit, schema)
-
 
 def _summarise(y: np.ndarray) -> dict:
     n = int(y.size)

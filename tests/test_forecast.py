@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logpulse.operators import forecast as FC
-from logpulse.operators import holt
+from logpulse.operators import holt, long_fit
 from logpulse.operators import scaling as pol
 
 
@@ -110,3 +110,39 @@ def test_series_snapshot(spark):
     assert np.allclose(r.forecast, [1100, 1200, 1300, 1400, 1500])
     assert r.load == 1300.0 and r.instances == 2 and r.kind == "fitted"
     assert math.isclose(r.z, 1.486, abs_tol=1e-3) and not r.is_anomaly
+
+
+@pytest.mark.parametrize("counts", ["noisy", "ramp", "constant", "jump"])
+def test_stretches_of_a_long_series_equal_the_plain_fit(spark, counts):
+    n = 1500
+    rng = np.random.default_rng(7)
+    y = {
+        "noisy": rng.poisson(2000 + 1500 * np.sin(np.arange(n) / 200)),
+        "ramp": 7 * np.arange(n),
+        "constant": np.full(n, 40),
+        "jump": np.where(np.arange(n) < 900, 10, 9000),
+    }[counts]
+    df = _series(spark, [int(v) for v in y]).unionByName(_series(spark, [int(v) for v in y[:241]], "s2"))
+    want = {k: holt.recurrence_forecast(y[None, :m].astype(float))[0][0] for k, m in (("s1", n), ("s2", 241))}
+    for stretch_s in (60, 7 * 3600) if counts == "ramp" else (7 * 3600,):
+        for r in long_fit.whole_series_fit(df, ["series_id"], "ts", "request_count", stretch_s).collect():
+            assert np.allclose([r.level + h * r.trend for h in range(1, 6)], want[r.series_id], rtol=1e-6, atol=1e-6)
+            part = y[: r.n]
+            assert np.allclose([r.history_mean, r.deviation, r.newest], [part.mean(), part.std(ddof=1), part[-1]])
+
+
+def test_both_ways_to_fit_agree_where_one_takes_over(spark):
+    y = np.random.default_rng(3).poisson(500, (4, holt.OPERATOR_MAX_LENGTH)).astype(float)
+    assert np.allclose(holt.raw_forecast(y)[0], holt.recurrence_forecast(y)[0], rtol=1e-6)
+
+
+def test_a_million_minutes_compose_to_the_plain_state():
+    # One stretch repeated: composing 700 of them must stay exact for a perfect trend.
+    m, k = 1440, 700
+    values = np.arange(m) * 3.0
+    exits, products = long_fit.response(values - values.mean())
+    centres = values.mean() + np.arange(k) * m * 3.0
+    states = long_fit.entry_states(centres, [exits] * k, [products] * k)
+    squares, last = long_fit.run_from(values - values.mean(), states[-1])
+    assert np.all(squares < 1e-6)
+    assert np.allclose(last[0] + centres[-1], (m * k - 1) * 3.0) and np.allclose(last[1], 3.0)
