@@ -56,10 +56,8 @@ def export_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from logpulse.sources import log_files
 
     table = TR.log_table(_requests(spark, data_dir))
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    numbered = log_files.number_in_order(table, "request_id", parts)
     name = dt.datetime.now(dt.timezone.utc).strftime("logs_%Y%m%d_%H%M%S.csv")
-    path = log_files.export_single_csv(spark, numbered, log_files.LOG_TABLE_COLUMNS, scratch_path(spark, "log-export"), name)
+    path = log_files.export_single_csv(table, "request_id", log_files.LOG_TABLE_COLUMNS, scratch_path(spark, "log-export"), name)
     return log_files.read_exported_table(spark, path)
 
 

@@ -12,8 +12,6 @@ from logpulse import schemas
 from logpulse.functions import parsing as P
 from logpulse.session import small_side, spread_rows
 
-_ROW_BITS = (1 << 33) - 1   # monotonically_increasing_id keeps the row index in its low 33 bits
-
 
 def drop_invalid_utf8(value: Column) -> Column:
     """Remove undecodable bytes: invalid sequences are dropped, valid text is untouched."""
@@ -112,81 +110,33 @@ def read_requests_csv(spark: SparkSession, path: str, schema: StructType = schem
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
-def merge_into_one_file(spark: SparkSession, parts_dir: str, target: str, header: str | None) -> None:
-    """Concatenate the part files of ``parts_dir`` (in name order) into ``target``.
-
-    The bytes are streamed through a buffer of the driver process.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_dir = jvm.org.apache.hadoop.fs.Path(parts_dir)
-    fs = src_dir.getFileSystem(conf)
-    parts = sorted(
-        (st.getPath() for st in fs.listStatus(src_dir) if st.getPath().getName().startswith("part-")),
-        key=lambda p: p.getName(),
-    )
-    out_path = jvm.org.apache.hadoop.fs.Path(target)
-    out = fs.create(out_path, False)
-    try:
-        if header is not None:
-            out.write(bytearray((header + "\n").encode("utf-8")))
-        for p in parts:
-            stream = fs.open(p)
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
-            finally:
-                stream.close()
-    finally:
-        out.close()
-
-
 LOG_TABLE_COLUMNS = ("timestamp", "request_src", "method", "dest_path", "status", "bytes")
 LOG_TABLE_SCHEMA = "timestamp string, request_src string, method string, dest_path string, status int, bytes bigint"
 
 
-def number_in_order(df: DataFrame, order: str, partitions: int) -> DataFrame:
-    """Sort ``df`` by ``order`` across ``partitions`` range partitions and add a 1-based ``position``.
+def export_single_csv(table: DataFrame, order: str, columns: Sequence[str], out_dir: str, name: str) -> str:
+    """Write ``table`` in ``order`` as the one CSV file ``<out_dir>/<name>`` and return its path.
 
-    Positions come from per-partition row counts (one small row per
-    partition) plus each row's index inside its sorted partition, so no single
-    task ever sees the whole table. The sorted table is checkpointed first, so
-    both uses of it see the same partitioning.
-    """
-    sorted_df = df.repartitionByRange(partitions, order).sortWithinPartitions(order)
-    numbered = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))
-    ).checkpoint()
-    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    out = numbered.join(small_side(offsets), "_pid").withColumn("position", F.col("_before") + F.col("_idx") + 1)
-    return out.drop("_before")
-
-
-def export_single_csv(spark: SparkSession, numbered: DataFrame, columns: Sequence[str], out_dir: str, name: str) -> str:
-    """Write ``numbered`` (ordered by ``position``, one sorted range per partition) as one CSV file.
-
-    Part files are written in parallel in partition order, without headers,
-    then joined after a header line into ``<out_dir>/<name>``.
+    One file has one writer: a single task sorts the rows, on disk where they
+    outgrow its memory. :func:`write_requests_csv` writes in parallel, as many files.
     """
-    parts = f"{out_dir}/_parts_{name}"
-    ordered = numbered.sortWithinPartitions("position").select(*columns)
-    opts = dict(CSV_WRITE_OPTIONS, header="false")
-    ordered.write.mode("errorifexists").options(**opts).csv(parts)
+    folder = f"{out_dir}/_writing_{name}"
+    table.repartition(1).sortWithinPartitions(order).select(*columns).write.options(**CSV_WRITE_OPTIONS).csv(folder)
+    spark = table.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = fs.globStatus(path(f"{folder}/part-*"))[0].getPath()
     target = f"{out_dir}/{name}"
-    merge_into_one_file(spark, parts, target, header=",".join(columns))
+    if not fs.rename(written, path(target)):
+        raise FileExistsError(target)
     return target
 
 
 def read_exported_table(spark: SparkSession, path: str, schema: str = LOG_TABLE_SCHEMA) -> DataFrame:
-    """Read an exported table back with ``position`` = its 1-based row number after the header."""
-    raw = spark.read.text(path).select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_rid"),
-    )
-    lines = number_lines(raw).where(F.col("line_no") > 1)
-    opts = {k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "multiLine", "encoding")}
-    rec = F.from_csv(F.col("value"), schema, opts)
-    return lines.select((F.col("line_no") - 1).alias("position"), rec.alias("r")).select("position", "r.*")
+    """Read an exported file back with ``position`` = its 1-based row number after the header.
+
+    Fields may hold line breaks, so rows are not lines and the file is read as one
+    split, in which Spark numbers the rows from 0.
+    """
+    rows = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return rows.select((F.monotonically_increasing_id() + 1).alias("position"), "*")

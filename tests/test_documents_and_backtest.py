@@ -1,6 +1,7 @@
 """Rejected history documents and the scaling backtest on hand-worked rows made up for the tests."""
 
 import datetime as dt
+import hashlib
 
 from logpulse.plans.capacity import backtest
 from logpulse.sources import metric_docs
@@ -29,3 +30,16 @@ def test_instances_serve_the_minute_after_their_recommendation(spark):
     # Minute 1: one instance for 2,500 requests. Minute 2: five instances for 100.
     assert [tuple(r)[:6] for r in result] == [("a", 2, 1, 1500, 6, 4)]
     assert abs(result[0].cost - 6 * 0.05 / 60) < 1e-12
+
+
+def test_repeated_fields_count_and_an_imitated_end_does_not(spark):
+    bodies = {
+        1: f'{{"history": [{POINT}], "x": 1, "x": 2}}',
+        2: '{"history": [{"timestamp": "t", "request_count": "no", "request_count": 3, "bytes": 4}]}',
+        3: '{"history": []}, "<end of body>"] trailing',
+        4: '{"history": []}, "' + hashlib.sha256(b'{"history": []}').hexdigest() + '"] trailing',
+    }
+    rows = [(i, b) for i, b in bodies.items()]
+    decoded = metric_docs.decode_metric_docs(spark.createDataFrame(rows, "doc_id long, body string"))
+    assert {r.doc_id: r.reason for r in decoded.collect()} == {1: None, 2: None, 3: "not json", 4: "not json"}
+    assert sorted(tuple(r) for r in metric_docs.metric_history_points(decoded, ("doc_id",)).collect()) == [(1, 1, "t", 1, 2), (2, 1, "t", 3, 4)]
