@@ -1,9 +1,13 @@
 """Training documents that hold passages of test items, also edited ones.
 
-All word n-grams of a test item are its seeds, however frequent they are: in an
-edited copy few of them are left, and those of an item that leaked into very
-many documents are frequent themselves. Around each seed in a document, a
-Smith-Waterman alignment scores how much of the item stands there.
+The seeds of a test item are its rare word n-grams, those that few other items
+hold, and in each stretch of it the rarest, so that an edited copy keeps some.
+How frequent they are in the documents doesn't count: an item that leaked into very
+many has frequent n-grams only. Around each seed in a document, a Smith-Waterman
+alignment scores how much of the item stands there.
+
+In scripts written without spaces every character is a word, and two of them weigh
+as much as one word of other scripts.
 
 Items are compared in blocks of bounded size, each against all documents.
 """
@@ -23,7 +27,11 @@ from logpulse.llm.textcodes import Hasher, Texts, lower_table, sequence_hashes,
 
 SEED_WORDS = 3
 MIN_SCORE = 0.5          # alignment score as a share of a whole, unchanged copy's
-MIN_ITEM_WORDS = 8       # shorter items are phrases that texts share by chance
+MIN_SCORE_UNSPACED = 0.7 # the same for scripts without spaces, whose endings and particles fill much of a sentence
+MIN_EDITED_WORDS = 8     # texts share parts of shorter items by chance, so these must stand there whole
+MIN_ITEM_WORDS = 5       # texts share still shorter items whole
+RARE_ITEMS = 10          # an n-gram in at most so many items is rare
+SEED_STRETCH = 4         # of so many n-grams in a row, the rarest is always a seed
 ITEMS_PER_BLOCK = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 _ALIGNED_CELLS = 1 << 20  # word pairs compared at a time
@@ -33,10 +41,24 @@ _SEED_PAIRS = 1 << 20     # seeds in texts, once for each item that has them, he
 _PLAIN = lower_table(separators=[b for b in range(128) if not chr(b).isalnum()])
 
 
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """First bytes of kana, ideographs, Thai and Lao letters, which take three bytes each."""
+    first = (data >= 0xE3) & (data <= 0xE9)
+    first[:-1] |= (data[:-1] == 0xE0) & (data[1:] >= 0xB8) & (data[1:] <= 0xBB)
+    return first
+
+
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts in a row, and each text's first word."""
     coded = _PLAIN[texts.data]
     starts, ends, first = word_ranges(texts, coded)
+    single = np.flatnonzero(_unspaced(texts.data))
+    if len(single):
+        after = single + 3
+        after = after[after < len(coded)]
+        cut = np.unique(np.concatenate([starts, single, after[coded[after] != 0]]))
+        ends = np.minimum(ends[np.searchsorted(starts, cut, side="right") - 1], np.append(cut[1:], len(coded)))
+        starts, first = cut, np.searchsorted(cut, texts.offsets)
     return Hasher(coded).ranges(starts, ends), first
 
 
@@ -86,12 +108,28 @@ class _Items:
     def __init__(self, texts: list[str]):
         data = [t.encode() for t in texts]
         offsets = np.append(0, np.cumsum([len(d) for d in data])).astype(np.int64)
-        self.words, self.first = _words(Texts(np.frombuffer(b"".join(data), np.uint8), offsets))
+        texts = Texts(np.frombuffer(b"".join(data), np.uint8), offsets)
+        self.words, self.first = _words(texts)
+        characters, size = texts.counts(_unspaced(texts.data)), np.diff(self.first)
+        weight = size - characters / 2
+        self.least = np.where(2 * characters > size, MIN_SCORE_UNSPACED, MIN_SCORE)
+        self.least[weight < MIN_EDITED_WORDS] = 1.0
         grams = sequence_hashes(self.words, SEED_WORDS)
         self.at = np.flatnonzero(within_text(self.first, SEED_WORDS, len(grams)))
         self.item = np.searchsorted(self.first, self.at, side="right") - 1
-        long_enough = np.diff(self.first)[self.item] >= MIN_ITEM_WORDS
-        self._take(np.flatnonzero(long_enough)[np.argsort(grams[self.at[long_enough]], kind="stable")], grams[self.at])
+        self._take(np.flatnonzero(weight[self.item] >= MIN_ITEM_WORDS), grams[self.at])
+        self._take(self._rare(), self.grams)
+        self._take(np.argsort(self.grams, kind="stable"), self.grams)
+
+    def _rare(self) -> np.ndarray:
+        """The n-grams that few items hold, and the rarest of each stretch."""
+        _, gram, holders = np.unique(self.grams, return_inverse=True, return_counts=True)
+        stretch = (self.at - self.first[self.item]) // SEED_STRETCH
+        order = np.lexsort((holders[gram], stretch, self.item))
+        new = np.append(True, (np.diff(stretch[order]) != 0) | (np.diff(self.item[order]) != 0))[: len(order)]
+        chosen = holders[gram] <= RARE_ITEMS
+        chosen[order[new]] = True
+        return np.flatnonzero(chosen)
 
     def _take(self, rows: np.ndarray, grams: np.ndarray) -> None:
         self.at, self.item, self.grams = self.at[rows], self.item[rows], grams[rows]
@@ -145,7 +183,7 @@ def _match(items: _Items, names: list, id_type: pa.DataType, item_type: pa.DataT
                         left[k, : length[a + k, 0]] = items.words[items.first[i] : items.first[i + 1]]
                         right[k, : end - start] = words[start:end]
                     score = align(left, right) / (MATCH * length[a:b, 0])
-                    for k in np.flatnonzero(score >= MIN_SCORE).tolist():
+                    for k in np.flatnonzero(score >= items.least[passages[a:b, 1]]).tolist():
                         t, i, start, end = passages[a + k].tolist()
                         found.append((at + t, i, float(score[k]), start - int(first[t]), end - int(first[t])))
                     a = b
@@ -167,8 +205,9 @@ def find_test_items(
 
     ``score`` is the alignment's share of a whole, unchanged copy's score; the
     words from ``first_word`` up to ``end_word`` of the document hold the
-    passage. Null and empty texts match nothing, and items of fewer than
-    :data:`MIN_ITEM_WORDS` words are not looked for. Repeated documents or items
+    passage. Null and empty texts match nothing. Items of fewer than
+    :data:`MIN_EDITED_WORDS` words are found where they stand whole, those of fewer
+    than :data:`MIN_ITEM_WORDS` not at all. Repeated documents or items
     give one result for each pair of ids. Empty tables give an empty result.
     """
     from pyspark.sql.pandas.types import to_arrow_type
