@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions import status as S
 from logpulse.functions import timecols as T
+from logpulse.operators.page_cache import savings
 from logpulse.session import prepare_session, scratch_path, small_side
 from logpulse.sources.tables import load_table
 
@@ -113,6 +114,11 @@ def endpoint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return endpoints(load_table(prepare_session(spark), data_dir, "requests"))
 
 
+def cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the load that a page cache of five minutes would take off the servers."""
+    return savings(load_table(prepare_session(spark), data_dir, "requests"))
+
+
 def site_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and local day: its clients, the new ones, and those of the last seven days."""
     prepare_session(spark)

@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 
 from logpulse import config as C
 from logpulse.functions import timecols as T
-from logpulse.operators import accuracy
+from logpulse.operators import accuracy, day_profile
 from logpulse.operators import buckets as B
 from logpulse.operators import forecast as FC
 from logpulse.operators import parse as P
@@ -344,3 +344,14 @@ def scaling_api_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return spread_by(f, ["series_id", "stretch"]).groupBy("series_id", "stretch").applyInPandas(fold, schema)
+
+
+def forecast_test_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and five minutes after the training logs: forecast, test lines, and the day before."""
+    prepare_session(spark)
+    lines = P.with_path_parts(log_files.lines_from_table(load_table(spark, data_dir, "access_lines")))
+    timed = P.parse_access_log(lines, with_time=True).where("ts is not null")
+    # One small row per site and five minutes, stored so that the text is parsed once.
+    path = scratch_path(spark, "bucket-counts")
+    day_profile.bucket_counts(timed).write.parquet(path)
+    return day_profile.forecast_after(spark.read.parquet(path))
