@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from logpulse.llm.tables import fresh_name, settled
 from logpulse.session import small_side
 
+_SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
 _MOST_STRINGS = 64  # alternatives that a query keeps apart; beyond, a part of the expression counts as unknown
 
 
@@ -114,6 +115,29 @@ def candidates(docs: DataFrame, id: str, text: str, rules=RULES) -> DataFrame:
     return clauses.where("met = clauses").groupBy("doc").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _stretches(items: Column) -> Column:
+    """``items`` cut into stretches as long as there are stretches; the last ones may be empty."""
+    # In an array of its own, ``items`` is computed once and not again for each stretch.
+    held = F.array(F.struct(items.alias("all"), F.ceil(F.sqrt(F.size(items))).cast("int").alias("width")))
+    cut = lambda x: F.transform(F.sequence(F.lit(0), x["width"]), lambda k: F.slice(x["all"], k * x["width"] + 1, x["width"]))
+    return F.transform(held, cut)[0]
+
+
+def _folded(items: Column, at: Column, none: Column, step) -> Column:
+    """Fold ``items`` with ``step`` over ``(at, found)``; ``found`` of the result is an array with one part per stretch.
+
+    Every step copies what it has found so far. Stretches as long as there are
+    stretches keep those copies short when a text has very many matches.
+    """
+
+    def stretch(seen, part):
+        inner = F.array(F.aggregate(part, F.struct(seen["at"].alias("at"), none.alias("found")), step))
+        # The inner fold stands in an array of its own, so that it runs once although both its fields are read.
+        return F.transform(inner, lambda x: F.struct(x["at"].alias("at"), F.concat(seen["found"], F.array(x["found"])).alias("found")))[0]
+
+    return F.aggregate(_stretches(items), F.struct(at.alias("at"), F.slice(F.array(none), 1, 0).alias("found")), stretch)
+
+
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:
     """Matches of one rule as ``(start, order, end, kind)``; offsets are code points, the end is exclusive."""
     pattern = F.lit(rule.pattern)
@@ -122,16 +146,15 @@ def _spans(text: Column, rule: SecretRule, order: int) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
     )
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
 
     def step(seen, x):
         start = seen["at"] + F.length(x["before"])
         end = start + F.coalesce(F.length(x["hit"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
         kept = F.length(x["value"]) >= rule.least
-        return F.struct(end.alias("at"), F.when(kept, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
+        return F.struct(end.alias("at"), F.when(kept, F.concat(seen["found"], F.array(span))).otherwise(seen["found"]).alias("found"))
 
-    return F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
+    return F.flatten(_folded(found, F.lit(0), F.array().cast(_SPANS), step)["found"])
 
 
 def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", rules=RULES) -> DataFrame:
@@ -145,7 +168,7 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", rules=
     d, k = fresh_name(docs, "doc"), fresh_name(docs, "kinds")
     found = settled(candidates(docs, id, text, rules)).select(F.col("doc").alias(d), F.col("kinds").alias(k))
     content = F.coalesce(F.col(text), F.lit(""))
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
+    none = F.array().cast(_SPANS)
     spans = [
         F.when(F.array_contains(k, r.kind), _spans(content, r, n)).otherwise(none) if trigram_query(r.pattern)
         else F.when(content.rlike(r.pattern), _spans(content, r, n)).otherwise(none)
@@ -160,13 +183,26 @@ def span_list(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every span, or run of overlapping spans, replaced by ``mark``."""
+    """``text`` with every span, or run of overlapping spans, replaced by ``mark``.
+
+    Finding a place in a string takes as long as the way to it, so the part of the
+    text that a stretch of spans covers is cut out first.
+    """
 
-    def step(seen, s):
-        fresh = F.concat(seen["text"], F.substring(text, seen["at"] + 1, s["start"] - seen["at"]), F.lit(mark))
+    def cover(seen, s, part):
+        fresh = F.concat(seen["text"], F.substring(part["text"], seen["at"] - part["from"] + 1, s["start"] - seen["at"]), F.lit(mark))
         return F.struct(
             F.greatest(seen["at"], s["end"]).alias("at"), F.when(s["start"] >= seen["at"], fresh).otherwise(seen["text"]).alias("text")
         )
 
-    rest = lambda seen: F.concat(seen["text"], F.substring(text, seen["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, rest)).otherwise(text)
+    def stretch(seen, some):
+        to = F.greatest(seen["at"], F.array_max(F.transform(some, lambda s: s["end"])))
+        part = F.array(F.struct(seen["at"].alias("from"), F.substring(text, seen["at"] + 1, to - seen["at"]).alias("text")))
+        covered = F.transform(
+            part, lambda p: F.aggregate(some, F.struct(p["from"].alias("at"), F.lit("").alias("text")), lambda inner, s: cover(inner, s, p))
+        )
+        return F.transform(covered, lambda c: F.struct(c["at"].alias("at"), F.concat(seen["texts"], F.array(c["text"])).alias("texts")))[0]
+
+    rest = lambda seen: F.concat(F.array_join(seen["texts"], ""), F.substring(text, seen["at"] + 1, F.length(text)))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("texts"))
+    return F.when(F.size(spans) > 0, F.aggregate(_stretches(spans), start, stretch, rest)).otherwise(text)
