@@ -3,6 +3,9 @@
 The training counts of the same time of day, and of the times close to it, are
 averaged over all days. That takes out the noise which makes yesterday's count a
 poor forecast, and keeps the rise and fall over the day which a plain mean lacks.
+The course is then scaled to the last day of training, since weekends are quieter
+than working days. Counts far above the usual ones are cut first: a flood of
+requests says nothing about the next day.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from logpulse.operators.timeseries import dense_range
 
 BUCKET_S = 300
 SMOOTH_S = 5400    # counts up to this much earlier or later in the day are averaged
+SPIKE_TIMES = 3    # a count above this many times the usual one, and this many more, is cut
 _DAY_S = 86_400
 
 
@@ -49,6 +53,21 @@ def profile(train: DataFrame, bucket_s: int = BUCKET_S, smooth_s: int = SMOOTH_S
     )
 
 
+def without_spikes(train: DataFrame, usual: DataFrame) -> DataFrame:
+    """Training counts cut to :data:`SPIKE_TIMES` times the ``usual`` profile and as many more; adds its ``forecast``."""
+    known = train.withColumn("slot", F.pmod("b", F.lit(_DAY_S))).join(usual, ["site_id", "slot"])
+    return known.withColumn("lines", F.least("lines", SPIKE_TIMES * (F.col("forecast") + 1)))
+
+
+def expected(train: DataFrame, bucket_s: int = BUCKET_S) -> DataFrame:
+    """Per site and ``slot``: the profile of a day like the last one of the training."""
+    usual = profile(without_spikes(train, profile(train, bucket_s)).drop("forecast"), bucket_s)
+    last = train.groupBy("site_id").agg(F.max("b").alias("hi"))
+    day = without_spikes(train, usual).join(last, "site_id").where(F.col("b") > F.col("hi") - _DAY_S)
+    level = usual.groupBy("site_id").agg(F.sum("forecast").alias("whole")).join(day.groupBy("site_id").agg(F.sum("lines").alias("seen")), "site_id")
+    return usual.join(level, "site_id").select("site_id", "slot", (F.col("forecast") * F.col("seen") / F.col("whole")).alias("forecast"))
+
+
 def forecast_after(counts: DataFrame, bucket_s: int = BUCKET_S) -> DataFrame:
     """Per site and bucket after its training lines, up to its last test line: the forecast and what came.
 
@@ -64,6 +83,6 @@ def forecast_after(counts: DataFrame, bucket_s: int = BUCKET_S) -> DataFrame:
     return (
         asked.join(test.select("site_id", "b", F.col("lines").alias("requests")), ["site_id", "b"], "left")
         .join(train.select("site_id", F.col("b").alias("then"), F.col("lines").alias("yesterday")), ["site_id", "then"], "left")
-        .join(profile(train, bucket_s), ["site_id", "slot"])
+        .join(expected(train, bucket_s), ["site_id", "slot"])
         .select("site_id", F.timestamp_seconds("b").alias("bucket_start"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("requests", "yesterday")], "forecast")
     )

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from logpulse.operators.day_profile import bucket_counts, forecast_after
@@ -34,8 +35,9 @@ def test_no_forecast_depends_on_test_lines(spark):
     assert few.sort_values("bucket_start")[same].values.tolist() == many.sort_values("bucket_start")[same].values.tolist()
 
 
-def test_better_than_yesterday_and_than_the_mean(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_better_than_yesterday_and_than_the_mean(spark, data_root, folder):
+    data_dir = str(data_root / folder)
     found = forecast_test_logs(spark, data_dir)
     train = spark.read.parquet(f"{data_dir}/access_lines.parquet").where("file_path like 'logs/train/%'")
     means = train.groupBy(F.split("file_path", "/")[2].alias("site_id")).agg((F.count("*") / (6 * 288)).alias("mean"), F.count("*").alias("n"))
